@@ -38,10 +38,13 @@ DEPENDS_ON = {
     "affected_slices": ["partial_metrics"],
     "final_metrics_incremental": ["partial_metrics"],
     "late_row_impact": ["normalized_with_flags"],
+    "batch_details": ["batch_columns_nested"],
+    "upload_history": ["batch_columns_nested"],
+    "apply_mapping_requests": ["validate_mapping_requests"],
 }
 
 # Building blocks that are not queries of their own.
-_BLOCKS = {"raw_field_values", "normalized_with_flags", "owned_finals"}
+_BLOCKS = {"raw_field_values", "normalized_with_flags", "owned_finals", "batch_columns_nested"}
 
 
 def _text(name: str) -> str:
