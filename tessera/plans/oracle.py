@@ -41,10 +41,14 @@ DEPENDS_ON = {
     "batch_details": ["batch_columns_nested"],
     "upload_history": ["batch_columns_nested"],
     "apply_mapping_requests": ["validate_mapping_requests"],
+    "csv_row_count": ["file_lines"],
+    "dangerous_content_scan": ["file_lines"],
+    "parse_csv_files": ["file_lines"],
+    "sanitize_column_names": ["file_lines"],
 }
 
 # Building blocks that are not queries of their own.
-_BLOCKS = {"raw_field_values", "normalized_with_flags", "owned_finals", "batch_columns_nested"}
+_BLOCKS = {"raw_field_values", "normalized_with_flags", "owned_finals", "batch_columns_nested", "file_lines"}
 
 
 def _text(name: str) -> str:
