@@ -96,3 +96,21 @@ def incremental_final_metrics(
     fresh = joined.select(*SLICE_KEY, value.alias("value")).filter(F.col("value").isNotNull())
     kept = prior_finals.join(keys, _slice_match(prior_finals, keys), "left_anti")
     return kept.select(*FINAL_COLUMNS).unionByName(fresh.select(*FINAL_COLUMNS))
+
+
+def upsert_metric_values(current: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Merge supplied metric values into final rows; per slice the newest value wins.
+
+    Both inputs hold ``dataset_id, metric_key, bucket, period, value, updated_at``. Slices
+    are matched with null-safe bucket and month, as the unique key of the final table is
+    meant. On equal times a supplied value wins over the current one. One aggregation by
+    slice keeps the newest row (``max_by``), so no slice is ever collected as a list.
+    """
+    cols = FINAL_COLUMNS + ["updated_at"]
+    tagged = current.select(*cols, F.lit(0).alias("source")).unionByName(
+        supplied.select(*cols, F.lit(1).alias("source"))
+    )
+    newest = tagged.groupBy(*SLICE_KEY).agg(
+        F.max_by(F.struct("value", "updated_at"), F.struct("updated_at", "source")).alias("row")
+    )
+    return newest.select(*SLICE_KEY, F.col("row.value").alias("value"), F.col("row.updated_at").alias("updated_at"))

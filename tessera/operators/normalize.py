@@ -45,7 +45,10 @@ def raw_field_values(
     """
     plan = batches.join(mapping_lookup(column_mappings), "batch_id", "left")
     rows = upload_rows.select("row_id", "batch_id", "row_json", *carry).join(plan, "batch_id")
-    values = parse_row_json(F.col("row_json"))
+    # The JSON is parsed once into its own column: Spark keeps a costly expression that is
+    # used several times in a separate projection instead of repeating it per use.
+    parsed = rows.withColumn("values", parse_row_json(F.col("row_json"))).drop("row_json")
+    values = F.col("values")
     raw = [
         F.when(
             F.col(lookup_column(code)).isNotNull(),
@@ -53,7 +56,7 @@ def raw_field_values(
         ).alias(f"raw_{name}")
         for code, name in READ_FIELDS.items()
     ]
-    return rows.select(
+    return parsed.select(
         "row_id",
         "dataset_id",
         "batch_id",
@@ -109,6 +112,13 @@ def normalize_with_flags(
     return _typed(raw, legacy, keep=carry)
 
 
+def normalize_batches(
+    upload_rows: DataFrame, batches: DataFrame, column_mappings: DataFrame
+) -> DataFrame:
+    """Normalised rows (with ``has_customer_mapping``) of the given ``batch_id, dataset_id`` rows."""
+    return _typed(raw_field_values(upload_rows, batches, column_mappings), legacy=False)
+
+
 def normalize_rows(
     upload_rows: DataFrame,
     upload_batches: DataFrame,

@@ -1,0 +1,127 @@
+"""Stored state of the metric jobs: partial and final metrics, batch status events.
+
+Tables are Parquet folders under one root on shared storage:
+
+* ``partials`` partitioned by ``batch_id``, ``finals`` partitioned by ``dataset_id``. A job
+  replaces the partitions it recomputes with Spark's dynamic partition overwrite. Every
+  replaced partition also gets one marker row (null ``metric_key``), so a batch or dataset
+  whose new result is empty still has its old rows replaced; readers drop the markers.
+* ``batch_events``: an append-only log of status changes; the newest event of a batch
+  overrides the status in the catalogue.
+
+A partition overwrite commits atomically per job, and every write is a pure function of
+its inputs, so rerunning a job after a failure part way gives the same stored state.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.schema import FINAL_COLUMNS, FINAL_SCHEMA, PARTIAL_COLUMNS, PARTIAL_SCHEMA
+
+EVENT_SCHEMA = "batch_id bigint, status string, error_message string, updated_at timestamp"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
+class MetricStore:
+    """Partial metrics, final metrics and batch events under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        path = self.path(name)
+        if _exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
+    # Partial metrics -------------------------------------------------------------------
+
+    def partials(self) -> DataFrame:
+        """Stored partial rows (markers removed)."""
+        rows = self._read("partials", PARTIAL_SCHEMA)
+        return rows.filter(F.col("metric_key").isNotNull()).select(*PARTIAL_COLUMNS)
+
+    def stored_batches(self) -> DataFrame:
+        """``batch_id`` of every batch with a stored partial partition (markers included)."""
+        return self._read("partials", PARTIAL_SCHEMA).select("batch_id").distinct()
+
+    def replace_partials(self, partials: DataFrame, batches: DataFrame) -> None:
+        """Replace the stored partials of ``batches`` (``dataset_id, batch_id``) with ``partials``."""
+        markers = batches.select(
+            "dataset_id",
+            "batch_id",
+            *[F.lit(None).cast(t).alias(c) for c, t in (
+                ("metric_key", "int"), ("bucket", "string"), ("period", "date"),
+                ("sum_value", "decimal(20,4)"), ("count_value", "bigint"))],
+        )
+        rows = partials.select(*PARTIAL_COLUMNS).unionByName(markers)
+        (
+            rows.repartition("batch_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path("partials"))
+        )
+
+    # Final metrics ---------------------------------------------------------------------
+
+    def finals(self) -> DataFrame:
+        rows = self._read("finals", FINAL_SCHEMA)
+        return rows.filter(F.col("metric_key").isNotNull()).select(*FINAL_COLUMNS)
+
+    def replace_finals(self, finals: DataFrame, datasets: DataFrame) -> None:
+        """Replace the stored finals of ``datasets`` (``dataset_id``) with ``finals``."""
+        markers = datasets.select(
+            "dataset_id",
+            *[F.lit(None).cast(t).alias(c) for c, t in (
+                ("metric_key", "int"), ("bucket", "string"), ("period", "date"), ("value", "decimal(20,4)"))],
+        )
+        rows = finals.select(*FINAL_COLUMNS).unionByName(markers)
+        (
+            rows.repartition("dataset_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dataset_id")
+            .parquet(self.path("finals"))
+        )
+
+    # Batch events ----------------------------------------------------------------------
+
+    def events(self) -> DataFrame:
+        return self._read("batch_events", EVENT_SCHEMA)
+
+    def append_events(self, events: DataFrame) -> None:
+        events.select("batch_id", "status", "error_message", "updated_at").write.mode("append").parquet(
+            self.path("batch_events")
+        )
+
+    def current_batches(self, upload_batches: DataFrame) -> DataFrame:
+        """The catalogue's batches with status, message and update time of their newest event."""
+        newest = self.events().groupBy("batch_id").agg(
+            F.max_by(F.struct("status", "error_message", "updated_at"), "updated_at").alias("e")
+        )
+        joined = upload_batches.join(newest, "batch_id", "left")
+        return joined.select(
+            *[c for c in upload_batches.columns if c not in ("status", "error_message", "updated_at")],
+            F.coalesce(F.col("e.status"), F.col("status")).alias("status"),
+            F.when(F.col("e").isNotNull(), F.col("e.error_message")).otherwise(F.col("error_message")).alias("error_message"),
+            F.coalesce(F.col("e.updated_at"), F.col("updated_at")).alias("updated_at"),
+        ).select(*upload_batches.columns)
+
+    def scratch(self, name: str) -> str:
+        """A folder for intermediate tables of one run (lineage cut by writing them)."""
+        return os.path.join(self.root, "scratch", name)

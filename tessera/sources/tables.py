@@ -32,6 +32,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """A table of the folder read as a file stream: each new file of it is new input.
+
+    The folder is the stream's source directory and only files named like the table are
+    picked up, so a landing area can receive new parts of the table over time.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(folder)
+    )
+
+
 class Tables:
     """Named access to the tables of one folder: ``Tables(spark, folder).upload_rows``."""
 
