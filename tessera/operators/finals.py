@@ -2,14 +2,15 @@
 
 Sums and counts add up across batches; the average divides the summed sum by the summed
 count; region and gender shares divide a bucket's count by the total of its dataset and
-metric. The totals come from a second, tiny aggregation joined back on
-``(dataset_id, metric_key)``, rather than a window over a whole dataset, so a dataset far
-larger than the others never has to fit one task.
+metric. The input is aggregated once (with map-side pre-aggregation); share totals are then
+a window sum over the already merged groups of one (dataset, metric), which holds one row per
+bucket and month rather than per stored row. Keeping a single chain matters: feeding one
+DataFrame into two branches would make Spark run the whole upstream pipeline twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio, to_value
@@ -44,14 +45,9 @@ def final_metrics(partials: DataFrame, share_within_period: bool = False) -> Dat
     """
     groups = _sums(partials, SLICE_KEY)
     share_keys = ["dataset_id", "metric_key"] + (["period"] if share_within_period else [])
-    totals = (
-        partials.filter(F.col("metric_key").isin(*SHARE_KEYS))
-        .groupBy(*share_keys)
-        .agg(F.sum("count_value").alias("share_total"))
-    )
-    joined = groups.join(totals, share_keys, "left")
+    total = F.sum("c").over(Window.partitionBy(*share_keys))
     return (
-        joined.select(*SLICE_KEY, _value(F.col("share_total")).alias("value"))
+        groups.select(*SLICE_KEY, _value(total).alias("value"))
         .filter(F.col("value").isNotNull())
         .select(*FINAL_COLUMNS)
     )
@@ -80,20 +76,15 @@ def incremental_final_metrics(
     keys = slices.select(*SLICE_KEY).distinct()
     touched = partials.join(keys, _slice_match(partials, keys), "left_semi")
     groups = _sums(touched, SLICE_KEY)
-    totals = (
-        groups.filter(F.col("metric_key").isin(*SHARE_KEYS))
-        .groupBy("dataset_id", "metric_key", "period")
-        .agg(F.sum("c").alias("share_total"))
-    )
-    joined = groups.join(totals, ["dataset_id", "metric_key", "period"], "left")
+    total = F.sum("c").over(Window.partitionBy("dataset_id", "metric_key", "period"))
     k = F.col("metric_key")
     value = (
         F.when(k.isin(0, 8, 9), to_value(F.col("s")))
         .when(k.isin(1, 2, 6, 11), to_value(F.col("c")))
         .when(k.isin(*AVERAGE_KEYS), ratio(F.col("s"), F.col("c")))
-        .when(k.isin(*SHARE_KEYS), ratio(F.col("c"), F.col("share_total")))
+        .when(k.isin(*SHARE_KEYS), ratio(F.col("c"), total))
     )
-    fresh = joined.select(*SLICE_KEY, value.alias("value")).filter(F.col("value").isNotNull())
+    fresh = groups.select(*SLICE_KEY, value.alias("value")).filter(F.col("value").isNotNull())
     kept = prior_finals.join(keys, _slice_match(prior_finals, keys), "left_anti")
     return kept.select(*FINAL_COLUMNS).unionByName(fresh.select(*FINAL_COLUMNS))
 

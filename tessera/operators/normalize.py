@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import normalize as N
 from tessera.operators.mapping import lookup_column, mapping_lookup
 from tessera.schema import ACTIVE_STATUSES, AMOUNT_TYPE, NORMALIZED_COLUMNS, READ_FIELDS
+from tessera.sources.tables import spread
 
 ROW_MAP_TYPE = "map<string,string>"
 
@@ -44,7 +45,7 @@ def raw_field_values(
     ``carry`` are passed through from ``upload_rows``.
     """
     plan = batches.join(mapping_lookup(column_mappings), "batch_id", "left")
-    rows = upload_rows.select("row_id", "batch_id", "row_json", *carry).join(plan, "batch_id")
+    rows = spread(upload_rows.select("row_id", "batch_id", "row_json", *carry)).join(plan, "batch_id")
     # The JSON is parsed once into its own column: Spark keeps a costly expression that is
     # used several times in a separate projection instead of repeating it per use.
     parsed = rows.withColumn("values", parse_row_json(F.col("row_json"))).drop("row_json")
@@ -207,40 +208,58 @@ def normalization_quality(
 def mapping_key_drift(column_mappings: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """Per mapping row: how many stored rows of its batch carry its column as a JSON key.
 
-    Keys of each row are read once (``json_object_keys``) and exploded; the counts come from
-    one aggregation per (batch, key) that is then matched to the mappings, so the work is
-    one pass over the rows whatever the number of mappings.
+    Each row's keys are read once (``json_object_keys``) and exploded into exact keys,
+    lower-cased keys (each counted once per row) and one row marker; one aggregation counts
+    them per (batch, kind, key), and each mapping probes the three kinds with one join.
     """
-    key_lists = upload_rows.select(
-        "batch_id", F.array_distinct(F.json_object_keys("row_json")).alias("keys")
+    keys = F.coalesce(F.array_distinct(F.json_object_keys("row_json")), F.array().cast("array<string>"))
+
+    def tagged(kind: int, values):
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("key")))
+
+    entries = F.concat(
+        tagged(0, keys),
+        tagged(1, F.array_distinct(F.transform(keys, F.lower))),
+        F.array(F.struct(F.lit(2).alias("kind"), F.lit(None).cast("string").alias("key"))),
     )
-    exact = (
-        key_lists.select("batch_id", F.explode("keys").alias("key"))
-        .groupBy("batch_id", "key")
+    counts = (
+        spread(upload_rows.select("batch_id", "row_json"))
+        .select("batch_id", F.explode(entries).alias("e"))
+        .groupBy("batch_id", F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # A row counts once per lower-cased key, even if it holds several spellings of it.
-    folded = (
-        key_lists.select("batch_id", F.explode(F.array_distinct(F.transform("keys", F.lower))).alias("key_lc"))
-        .groupBy("batch_id", "key_lc")
-        .agg(F.count(F.lit(1)).alias("n_lc"))
-    )
-    totals = upload_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    m = column_mappings.select("mapping_id", "batch_id", "source_column", "system_field")
-    out = (
-        m.join(totals, "batch_id", "left")
-        .join(exact.withColumnRenamed("key", "source_column"), ["batch_id", "source_column"], "left")
-        .join(folded, (m.batch_id == folded.batch_id) & (F.lower(m.source_column) == folded.key_lc), "left")
-    )
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    with_key = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    probes = column_mappings.select(
+        "mapping_id",
+        "batch_id",
+        "source_column",
+        "system_field",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("kind"), F.col("source_column").alias("key")),
+                F.struct(F.lit(1).alias("kind"), F.lower("source_column").alias("key")),
+                F.struct(F.lit(2).alias("kind"), F.lit(None).cast("string").alias("key")),
+            )
+        ).alias("p"),
+    ).select("mapping_id", "batch_id", "source_column", "system_field", "p.kind", "p.key")
+    matched = probes.join(
+        counts,
+        (probes.batch_id == counts.batch_id) & (probes.kind == counts.kind) & probes.key.eqNullSafe(counts.key),
+        "left",
+    )
+
+    def count_of(kind: int):
+        return F.coalesce(F.sum(F.when(probes.kind == kind, counts.n)), F.lit(0)).cast("long")
+
+    out = matched.groupBy("mapping_id", probes.batch_id, "source_column", "system_field").agg(
+        count_of(2).alias("rows"), count_of(0).alias("rows_with_key"), count_of(1).alias("rows_with_key_ignoring_case")
+    )
     return out.select(
         "mapping_id",
-        m.batch_id,
+        "batch_id",
         "source_column",
         "system_field",
-        rows.alias("rows"),
-        with_key.alias("rows_with_key"),
-        F.coalesce(F.col("n_lc"), F.lit(0)).cast("long").alias("rows_with_key_ignoring_case"),
-        ((rows > 0) & (with_key == 0)).alias("drifted"),
+        "rows",
+        "rows_with_key",
+        "rows_with_key_ignoring_case",
+        ((F.col("rows") > 0) & (F.col("rows_with_key") == 0)).alias("drifted"),
     )

@@ -17,7 +17,8 @@ from tessera.operators import normalize as norm_op
 from tessera.operators import partials as partials_op
 from tessera.operators import reads
 from tessera.operators.mapping import mapping_lookup as lookup_op
-from tessera.schema import ACTIVE_STATUSES, FINAL_COLUMNS, MONTHLY_REVENUE_TREND, SUCCEEDED
+from tessera.functions.numeric import to_value
+from tessera.schema import ACTIVE_STATUSES, FINAL_COLUMNS, SUCCEEDED
 from tessera.sources.tables import Tables
 
 
@@ -206,36 +207,32 @@ def late_row_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_revenue_changes(norm: DataFrame) -> DataFrame:
-    """Key-9 revenue per (dataset, month) with and without late rows, where they differ."""
-    all_rows = finals_op.final_metrics(partials_op.partial_metrics(norm.drop("is_late")))
-    on_time = finals_op.final_metrics(
-        partials_op.partial_metrics(norm.filter(~F.col("is_late")).drop("is_late"))
-    )
-    trend = F.col("metric_key") == MONTHLY_REVENUE_TREND
-    rev_all = all_rows.filter(trend).select("dataset_id", "period", F.col("value").alias("revenue_all"))
-    rev_on_time = on_time.filter(trend).select(
-        "dataset_id", "period", F.col("value").alias("revenue_on_time")
+    """Key-9 revenue per (dataset, month) with and without late rows, where they differ.
+
+    One aggregation per (dataset, batch, month) sums all amounts and on-time amounts side by
+    side, each rounded per batch as stage one does; a second one merges the batches.
+    """
+    late = F.col("is_late")
+    amount = F.col("order_amount")
+    per_batch = norm.groupBy("dataset_id", "batch_id", "period_month").agg(
+        F.sum(amount).alias("all_sum"),
+        F.sum(F.when(~late, amount)).alias("on_time_sum"),
+        F.count_if(late).alias("late_rows"),
     )
-    late = (
-        norm.filter(F.col("is_late"))
-        .groupBy("dataset_id", F.col("period_month").alias("period"))
-        .agg(F.count(F.lit(1)).alias("late_rows"))
+    per_month = per_batch.groupBy("dataset_id", F.col("period_month").alias("period")).agg(
+        F.sum(to_value(F.col("all_sum"))).alias("revenue_all"),
+        F.sum(to_value(F.col("on_time_sum"))).alias("revenue_on_time"),
+        F.sum("late_rows").alias("late_rows"),
     )
     zero = F.lit(0).cast("decimal(20,4)")
-    both = rev_all.join(rev_on_time, ["dataset_id", "period"], "full")
-    changed = both.select(
-        "dataset_id",
-        "period",
-        F.coalesce("revenue_on_time", zero).alias("revenue_on_time"),
-        F.coalesce("revenue_all", zero).alias("revenue_all"),
-    ).filter(F.col("revenue_on_time") != F.col("revenue_all"))
-    return changed.join(late, ["dataset_id", "period"], "left").select(
+    out = per_month.select(
         "dataset_id",
         "period",
-        "revenue_on_time",
-        "revenue_all",
-        F.coalesce("late_rows", F.lit(0).cast("long")).alias("late_rows"),
+        F.coalesce("revenue_on_time", zero).cast("decimal(20,4)").alias("revenue_on_time"),
+        F.coalesce("revenue_all", zero).cast("decimal(20,4)").alias("revenue_all"),
+        F.col("late_rows").cast("long").alias("late_rows"),
     )
+    return out.filter(F.col("revenue_on_time") != F.col("revenue_all"))
 
 
 def rebuild_finals_of_succeeded(t: Tables) -> DataFrame:

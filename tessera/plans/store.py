@@ -2,12 +2,16 @@
 
 Tables are Parquet folders under one root on shared storage:
 
-* ``partials`` partitioned by ``batch_id``, ``finals`` partitioned by ``dataset_id``. A job
-  replaces the partitions it recomputes with Spark's dynamic partition overwrite. Every
-  replaced partition also gets one marker row (null ``metric_key``), so a batch or dataset
-  whose new result is empty still has its old rows replaced; readers drop the markers.
+* ``partials`` and ``finals``, both partitioned by ``dataset_id``. A job replaces the
+  partitions of the datasets it touches with Spark's dynamic partition overwrite; replacing
+  some batches of a dataset rewrites that dataset's partials (its other batches are copied
+  through a staging folder, so a table is never read and overwritten by the same job).
+  Every replaced partition gets one marker row (null ``metric_key``), so a dataset whose new
+  result is empty still has its old rows replaced; readers drop the markers.
 * ``batch_events``: an append-only log of status changes; the newest event of a batch
   overrides the status in the catalogue.
+* ``deleted_batches`` and ``deleted_datasets``: append-only tombstones of applied deletions;
+  :meth:`MetricStore.live` hides deleted entries from the catalogue tables.
 
 A partition overwrite commits atomically per job, and every write is a pure function of
 its inputs, so rerunning a job after a failure part way gives the same stored state.
@@ -16,6 +20,7 @@ its inputs, so rerunning a job after a failure part way gives the same stored st
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,26 +61,48 @@ class MetricStore:
         return rows.filter(F.col("metric_key").isNotNull()).select(*PARTIAL_COLUMNS)
 
     def stored_batches(self) -> DataFrame:
-        """``batch_id`` of every batch with a stored partial partition (markers included)."""
-        return self._read("partials", PARTIAL_SCHEMA).select("batch_id").distinct()
+        """``batch_id`` of every batch with stored partial rows."""
+        return self.partials().select("batch_id").distinct()
+
+    def _staged(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        path = self.scratch(f"{name}-{uuid.uuid4().hex[:12]}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path), path
+
+    def _remove_own(self, path: str) -> None:
+        """Remove a staging folder this store created in the same run."""
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(jpath, True)
 
     def replace_partials(self, partials: DataFrame, batches: DataFrame) -> None:
-        """Replace the stored partials of ``batches`` (``dataset_id, batch_id``) with ``partials``."""
-        markers = batches.select(
+        """Replace the stored partials of ``batches`` (``dataset_id, batch_id``) with ``partials``.
+
+        Other batches of the same datasets keep their stored rows.
+        """
+        datasets = batches.select("dataset_id").distinct()
+        kept = (
+            self.partials()
+            .join(datasets, "dataset_id", "left_semi")
+            .join(batches.select("batch_id"), "batch_id", "left_anti")
+        )
+        markers = datasets.select(
             "dataset_id",
-            "batch_id",
             *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("metric_key", "int"), ("bucket", "string"), ("period", "date"),
+                ("batch_id", "bigint"), ("metric_key", "int"), ("bucket", "string"), ("period", "date"),
                 ("sum_value", "decimal(20,4)"), ("count_value", "bigint"))],
         )
-        rows = partials.select(*PARTIAL_COLUMNS).unionByName(markers)
+        rows = kept.unionByName(partials.select(*PARTIAL_COLUMNS)).unionByName(markers.select(*PARTIAL_COLUMNS))
+        staged, path = self._staged(rows, "partials")
         (
-            rows.repartition("batch_id")
+            staged.repartition("dataset_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("dataset_id")
             .parquet(self.path("partials"))
         )
+        self._remove_own(path)
 
     # Final metrics ---------------------------------------------------------------------
 
@@ -122,6 +149,22 @@ class MetricStore:
             F.coalesce(F.col("e.updated_at"), F.col("updated_at")).alias("updated_at"),
         ).select(*upload_batches.columns)
 
+    # Deletions ------------------------------------------------------------------------
+
+    def append_deleted(self, batches: DataFrame, datasets: DataFrame) -> None:
+        batches.select("batch_id").write.mode("append").parquet(self.path("deleted_batches"))
+        datasets.select("dataset_id").write.mode("append").parquet(self.path("deleted_datasets"))
+
+    def live(self, table: DataFrame) -> DataFrame:
+        """A catalogue table without the entries deleted through this store."""
+        gone_batches = self._read("deleted_batches", "batch_id bigint")
+        gone_datasets = self._read("deleted_datasets", "dataset_id bigint")
+        if "batch_id" in table.columns:
+            table = table.join(gone_batches, "batch_id", "left_anti")
+        if "dataset_id" in table.columns:
+            table = table.join(gone_datasets, "dataset_id", "left_anti")
+        return table
+
     def scratch(self, name: str) -> str:
         """A folder for intermediate tables of one run (lineage cut by writing them)."""
         return os.path.join(self.root, "scratch", name)
