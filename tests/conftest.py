@@ -27,7 +27,7 @@ def spark():
         "local[4]",
         app_name="tessera-tests",
         shuffle_partitions=8,
-        extra={"spark.driver.memory": "4g"},
+        extra={"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
