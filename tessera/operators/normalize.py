@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tessera.functions import normalize as N
 from tessera.operators.mapping import lookup_column, mapping_lookup
 from tessera.schema import ACTIVE_STATUSES, AMOUNT_TYPE, NORMALIZED_COLUMNS, READ_FIELDS
-from tessera.sources.tables import spread
 
 ROW_MAP_TYPE = "map<string,string>"
 
@@ -45,7 +44,7 @@ def raw_field_values(
     ``carry`` are passed through from ``upload_rows``.
     """
     plan = batches.join(mapping_lookup(column_mappings), "batch_id", "left")
-    rows = spread(upload_rows.select("row_id", "batch_id", "row_json", *carry)).join(plan, "batch_id")
+    rows = upload_rows.select("row_id", "batch_id", "row_json", *carry).join(plan, "batch_id")
     # The JSON is parsed once into its own column: Spark keeps a costly expression that is
     # used several times in a separate projection instead of repeating it per use.
     parsed = rows.withColumn("values", parse_row_json(F.col("row_json"))).drop("row_json")
@@ -223,8 +222,7 @@ def mapping_key_drift(column_mappings: DataFrame, upload_rows: DataFrame) -> Dat
         F.array(F.struct(F.lit(2).alias("kind"), F.lit(None).cast("string").alias("key"))),
     )
     counts = (
-        spread(upload_rows.select("batch_id", "row_json"))
-        .select("batch_id", F.explode(entries).alias("e"))
+        upload_rows.select("batch_id", F.explode(entries).alias("e"))
         .groupBy("batch_id", F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
