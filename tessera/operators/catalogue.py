@@ -355,3 +355,44 @@ def accepted_mapping_table(
     )
     table = kept.unionByName(new_rows).distinct()
     return table, replaced
+
+
+def columns_of_batch(batch_columns: DataFrame, batch_id: int) -> DataFrame:
+    """The profiled columns of one batch, by name."""
+    return (
+        batch_columns.filter(F.col("batch_id") == batch_id)
+        .select("column_id", "batch_id", "source_name", "data_type", "sample_value")
+        .orderBy("source_name")
+    )
+
+
+def source_column_set(batch_columns: DataFrame) -> DataFrame:
+    """Per batch, its distinct lower-cased column names (the set mappings are checked against)."""
+    return batch_columns.select("batch_id", F.lower("source_name").alias("name_key")).distinct()
+
+
+def batch_by_id(upload_batches: DataFrame, batch_id: int) -> DataFrame:
+    """One batch record, if it exists."""
+    return upload_batches.filter(F.col("batch_id") == batch_id)
+
+
+def upsert_columns(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Profiled columns after an upload re-profiles a batch: newest row per (batch, name).
+
+    Both inputs have the ``batch_columns`` layout; ``incoming`` wins on equal update times.
+    One aggregation keeps the newest row per key with ``max_by``.
+    """
+    cols = current.columns
+    tagged = current.select(*cols, F.lit(0).alias("source")).unionByName(
+        incoming.select(*cols, F.lit(1).alias("source"))
+    )
+    newest = tagged.groupBy("batch_id", "source_name").agg(
+        F.max_by(F.struct(*cols), F.struct("updated_at", "source")).alias("row")
+    )
+    return newest.select("row.*")
+
+
+def replace_metric_rows(finals: DataFrame, metric_key: int, rows: DataFrame) -> DataFrame:
+    """Final rows with every row of one metric replaced by ``rows`` (same layout)."""
+    kept = finals.filter(F.col("metric_key") != metric_key)
+    return kept.unionByName(rows.select(*finals.columns).filter(F.col("metric_key") == metric_key))

@@ -60,3 +60,15 @@ def test_deletions_match_replay(spark):
     req = spark.createDataFrame(requests, REQ_SCHEMA)
     got = {r.request_id: (r.applied, r.reason) for r in deletion_outcomes(req, datasets, batches).collect()}
     assert got == _replay(requests, owners, batch_dataset)
+
+
+def test_column_upsert_keeps_newest(spark):
+    from tessera.operators.catalogue import upsert_columns
+
+    schema = "column_id bigint, batch_id bigint, source_name string, data_type string, sample_value string, " \
+             "created_at timestamp, updated_at timestamp"
+    t0, t1 = tables.T0, tables.T0 + dt.timedelta(hours=1)
+    current = spark.createDataFrame([(1, 5, "a", "text", "x", t0, t0), (2, 5, "b", "number", "1", t0, t1)], schema)
+    incoming = spark.createDataFrame([(3, 5, "a", "number", "2", t1, t1), (4, 5, "b", "text", "y", t0, t0)], schema)
+    got = {(r.batch_id, r.source_name): (r.column_id, r.data_type) for r in upsert_columns(current, incoming).collect()}
+    assert got == {(5, "a"): (3, "number"), (5, "b"): (2, "number")}

@@ -123,3 +123,12 @@ def test_additive_metrics_do_not_depend_on_batching(spark, example):
     for key, value in two.items():
         if key[0] in (0, 3, 6, 8, 9):
             assert one[key] == value
+
+
+def test_dashboard_json_round_trip(spark, example, tmp_path):
+    """Documents written as JSON read back to the same values."""
+    doc = reads.dashboard_document(example["finals"], example["datasets"], months=3, as_of=dt.date(2024, 2, 15))
+    path = str(tmp_path / "docs")
+    reads.write_dashboard_json(doc, path)
+    back = spark.read.schema(doc.schema).json(path)
+    assert back.collect() == doc.collect()
