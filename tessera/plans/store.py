@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.schema import FINAL_COLUMNS, FINAL_SCHEMA, PARTIAL_COLUMNS, PARTIAL_SCHEMA
+from tessera.schema import FINAL_COLUMNS, FINAL_SCHEMA, PARTIAL_COLUMNS, PARTIAL_SCHEMA, STATUSES
 
 EVENT_SCHEMA = "batch_id bigint, status string, error_message string, updated_at timestamp"
 
@@ -93,7 +93,11 @@ class MetricStore:
                 ("batch_id", "bigint"), ("metric_key", "int"), ("bucket", "string"), ("period", "date"),
                 ("sum_value", "decimal(20,4)"), ("count_value", "bigint"))],
         )
-        rows = kept.unionByName(partials.select(*PARTIAL_COLUMNS)).unionByName(markers.select(*PARTIAL_COLUMNS))
+        # A stored partial row carries a sum or a count; a row with neither fails the job.
+        checked = partials.select(*PARTIAL_COLUMNS).filter(
+            F.assert_true(F.col("sum_value").isNotNull() | F.col("count_value").isNotNull()).isNull()
+        )
+        rows = kept.unionByName(checked).unionByName(markers.select(*PARTIAL_COLUMNS))
         staged, path = self._staged(rows, "partials")
         (
             staged.repartition("dataset_id")
@@ -132,7 +136,9 @@ class MetricStore:
         return self._read("batch_events", EVENT_SCHEMA)
 
     def append_events(self, events: DataFrame) -> None:
-        events.select("batch_id", "status", "error_message", "updated_at").write.mode("append").parquet(
+        """Append status events; a status outside the lifecycle fails the job."""
+        legal = events.filter(F.assert_true(F.col("status").isin(*STATUSES)).isNull())
+        legal.select("batch_id", "status", "error_message", "updated_at").write.mode("append").parquet(
             self.path("batch_events")
         )
 
