@@ -32,6 +32,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A table stored as one file with a few row groups is read by a few tasks only, and the
+    heavy per-row work after it (JSON parsing, regular expressions, the first aggregation)
+    would run on a few cores. Such a scan is redistributed round-robin over twice the default
+    parallelism. A scan that already has that many splits, as any large table on a cluster
+    has, is returned unchanged, so no shuffle is added at scale.
+    """
+    slots = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
