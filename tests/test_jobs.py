@@ -102,3 +102,27 @@ def test_approximate_counts_within_five_percent(spark):
         assert abs(got_c - customers) <= 0.05 * customers
         assert abs(got_o - orders) <= 0.05 * orders
 
+
+
+def test_store_replaces_batches_even_with_empty_result(spark):
+    """A batch recomputed with no partial rows loses its old rows; other batches keep theirs."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from tessera.schema import PARTIAL_SCHEMA
+
+    store = MetricStore(spark, tempfile.mkdtemp(prefix="tessera-store-"))
+    day = dt.date(2024, 1, 1)
+    first = spark.createDataFrame(
+        [(1, 10, 0, None, day, Decimal("5"), None), (1, 11, 0, None, day, Decimal("7"), None)], PARTIAL_SCHEMA
+    )
+    both = spark.createDataFrame([(1, 10), (1, 11)], "dataset_id bigint, batch_id bigint")
+    store.replace_partials(first, both)
+    assert sorted(r.batch_id for r in store.partials().collect()) == [10, 11]
+    only_ten = spark.createDataFrame([(1, 10)], "dataset_id bigint, batch_id bigint")
+    store.replace_partials(spark.createDataFrame([], PARTIAL_SCHEMA), only_ten)
+    assert [(r.batch_id, r.sum_value) for r in store.partials().collect()] == [(11, Decimal("7.0000"))]
+    store.replace_finals(spark.createDataFrame([], "dataset_id bigint, metric_key int, bucket string, "
+                                               "period date, value decimal(20,4)"),
+                         spark.createDataFrame([(1,)], "dataset_id bigint"))
+    assert store.finals().count() == 0
