@@ -30,7 +30,8 @@ from tessera.schema import FINAL_COLUMNS, FINAL_SCHEMA, PARTIAL_COLUMNS, PARTIAL
 EVENT_SCHEMA = "batch_id bigint, status string, error_message string, updated_at timestamp"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage the session writes to."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +50,7 @@ class MetricStore:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         path = self.path(name)
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
