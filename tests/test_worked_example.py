@@ -132,3 +132,18 @@ def test_dashboard_json_round_trip(spark, example, tmp_path):
     reads.write_dashboard_json(doc, path)
     back = spark.read.schema(doc.schema).json(path)
     assert back.collect() == doc.collect()
+
+
+def test_dashboard_regions_order_by_percent_then_name(spark):
+    """Two regions with different shares but the same whole percent are ordered by name."""
+    import datetime as dt2
+
+    schema = "dataset_id bigint, metric_key int, bucket string, period date, value decimal(20,4)"
+    day = dt2.date(1900, 1, 1)
+    finals = spark.createDataFrame(
+        [(1, 10, "Zeta", day, Decimal("0.3334")), (1, 10, "Alpha", day, Decimal("0.3333")),
+         (1, 10, "Mid", day, Decimal("0.3333"))],
+        schema,
+    )
+    doc = reads.dashboard_document(finals, tables.datasets(spark, [(1, 5)])).collect()[0]
+    assert [(r.bucket, r.percent) for r in doc.regions] == [("Alpha", 33), ("Mid", 33), ("Zeta", 33)]
