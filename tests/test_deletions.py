@@ -72,3 +72,49 @@ def test_column_upsert_keeps_newest(spark):
     incoming = spark.createDataFrame([(3, 5, "a", "number", "2", t1, t1), (4, 5, "b", "text", "y", t0, t0)], schema)
     got = {(r.batch_id, r.source_name): (r.column_id, r.data_type) for r in upsert_columns(current, incoming).collect()}
     assert got == {(5, "a"): (3, "number"), (5, "b"): (2, "number")}
+
+
+def test_deletion_job_recomputes_what_remains(spark):
+    """Deleting a batch recomputes its dataset from the rest; deleting a dataset drops its finals."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tessera.operators import finals as finals_op
+    from tessera.operators import normalize as norm_op
+    from tessera.operators import partials as partials_op
+    from tessera.plans.jobs import process_deletion_requests
+    from tessera.plans.store import MetricStore
+
+    fields = {"d": 8, "a": 9, "c": 6, "o": 7, "r": 11}
+    rows = tables.stored_rows(spark, [
+        (1, 1, {"d": "2024-01-05", "a": "10", "c": "c1", "o": "o1", "r": "North"}),
+        (2, 2, {"d": "2024-01-06", "a": "20", "c": "c2", "o": "o2", "r": "South"}),
+        (3, 3, {"d": "2024-02-01", "a": "30", "c": "c3", "o": "o3", "r": "East"}),
+    ])
+    batches = tables.batches(spark, [(1, 10, "Succeeded"), (2, 10, "Succeeded"), (3, 20, "Succeeded")])
+    maps = tables.mappings(spark, [(b, c, f) for b in (1, 2, 3) for c, f in fields.items()])
+    columns = spark.createDataFrame(
+        [(i, b, c, "text", None, tables.T0, tables.T0) for i, (b, c) in
+         enumerate([(b, c) for b in (1, 2, 3) for c in fields], 1)],
+        "column_id bigint, batch_id bigint, source_name string, data_type string, sample_value string, "
+        "created_at timestamp, updated_at timestamp",
+    )
+    requests = spark.createDataFrame(
+        [(1, 7, 2, None, tables.T0), (2, 8, None, 20, tables.T0), (3, 9, 1, None, tables.T0)], REQ_SCHEMA
+    )
+    folder = tempfile.mkdtemp(prefix="tessera-tables-")
+    for name, df in (("upload_rows", rows), ("upload_batches", batches), ("column_mappings", maps),
+                     ("batch_columns", columns), ("deletion_requests", requests),
+                     ("datasets", tables.datasets(spark, [(10, 7), (20, 8)]))):
+        df.write.parquet(f"{folder}/{name}.parquet")
+    store = MetricStore(spark, tempfile.mkdtemp(prefix="tessera-store-"))
+    outcomes = {r.request_id: (r.applied, r.reason) for r in process_deletion_requests(spark, folder, store).collect()}
+    assert outcomes == {1: (True, None), 2: (True, None), 3: (False, "not_owner")}
+    remaining = norm_op.normalize_with_flags(rows.filter("batch_id = 1"), batches, maps)
+    expected = finals_op.final_metrics(partials_op.partial_metrics(remaining))
+    got = store.finals()
+    assert got.filter(F.col("dataset_id") == 20).count() == 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    live_rows = store.live(spark.read.parquet(f"{folder}/upload_rows.parquet"))
+    assert sorted(r.batch_id for r in live_rows.collect()) == [1]
