@@ -193,6 +193,7 @@ def take_words(docs: DataFrame) -> DataFrame:
         "_turn", F.explode(F.array_distinct(F.col("spans.turn")))
     )
     word = re.compile(WORD)
+    names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -202,7 +203,7 @@ def take_words(docs: DataFrame) -> DataFrame:
                 starts = [m.start() for m in word.finditer(text)]
                 starts[0], ends = 0, [*starts, len(text)]
                 texts.append("".join(text[starts[a] : ends[b]] for a, b in own))
-            columns = {c: part.column(c) for c in docs.columns} | {"text": pa.array(texts, pa.string())}
+            columns = {c: part.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             if "n_chars" in columns:
                 columns["n_chars"] = pa.array(map(len, texts), part.column("n_chars").type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))

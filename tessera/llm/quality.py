@@ -163,6 +163,7 @@ def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     verdict = judge(docs, host).select(F.col("doc_id").alias("_id"), "kept", "shared").filter(~F.col("kept") | F.col("shared").isNotNull())
     known = docs.join(verdict, docs["doc_id"] == verdict["_id"], "left").filter("kept is null or kept")
+    names = docs.columns
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -172,7 +173,7 @@ def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
                     gone = set(shared)
                     text = "\n".join(x for x in text.split("\n") if line_hash(x.encode("utf-8", "replace").split()) not in gone)
                 texts.append(text)
-            columns = {c: part.column(c) for c in docs.columns} | {"text": pa.array(texts, pa.string())}
+            columns = {c: part.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return known.mapInArrow(remove, docs.schema)
