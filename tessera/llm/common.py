@@ -16,6 +16,7 @@ from tessera.sources.tables import read_table
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+MARK_BITS = 1 << 24
 SLICE_CHARS = 8_000_000
 
 
@@ -69,6 +70,35 @@ def number_rows(df: DataFrame, within: list[str], spread_by: list[str], name: st
     return running_total(df, within, spread_by, F.lit(1).cast("long"), name)
 
 
+def marked(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``_marked``: false if its ``column`` is surely not among the one column of ``keys``.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast: 2 MB however many keys
+    there are. It spares most rows the shuffle of an exact join, which must follow for the marked.
+    """
+    bit = F.pmod(F.xxhash64(keys.columns[0]), F.lit(MARK_BITS))
+    bits = keys.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("_part")).agg(
+        F.bitmap_construct_agg(F.col("bit") % 32768).alias("_bits")
+    )
+    own = F.pmod(F.xxhash64(column), F.lit(MARK_BITS))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit % 32768 div 8 + 1 as int), 1)")), 16, 10).cast("int")
+    is_set = F.expr("_byte >> cast(_bit % 8 as int) & 1") == 1
+    return (
+        df.withColumn("_bit", own)
+        .join(F.broadcast(bits), F.expr("_bit div 32768") == F.col("_part"), "left")
+        .withColumn("_byte", byte)
+        .withColumn("_marked", F.coalesce(is_set, F.lit(False)))
+        .select(*df.columns, "_marked")
+    )
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among the one column of ``ids``."""
+    told = marked(docs, ids, "doc_id")
+    exact = told.filter("_marked").join(ids, F.col("doc_id") == F.col(ids.columns[0]), "left_anti")
+    return told.filter("not _marked").unionByName(exact).drop("_marked")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``size`` bytes of text, one row at least."""
     for batch in batches:

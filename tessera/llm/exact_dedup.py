@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import number_rows, read_documents, working_table
+from tessera.llm.common import marked, number_rows, read_documents, without_ids, working_table
 
 BLOCK_BYTES = 8192
 
@@ -95,20 +95,19 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
-    A row is dropped by its doc_id; rows without one stay, except repeated ones.
+    A row is dropped by its doc_id; rows without one stay.
     """
     found = working_table(find_copies(docs), "copies")
     dropped = found.filter(F.col("doc_id") != F.col("keep_id")).select(F.col("doc_id").alias("_id"))
     repeated = (
-        found.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")) & ~F.col("kept"))
+        found.filter((F.col("doc_id") == F.col("keep_id")) & ~F.col("kept"))
         .select(F.col("doc_id").alias("_id"))
         .distinct()
     )
-    left = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
-    again = left["doc_id"].eqNullSafe(repeated["_id"])
-    return left.join(repeated, again, "left_anti").unionByName(
-        left.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+    once = without_ids(docs, dropped.unionByName(repeated))
+    again = marked(docs, repeated, "doc_id").filter("_marked").drop("_marked")
+    again = again.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

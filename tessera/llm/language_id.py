@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import fold, read_documents, slices
+from tessera.llm.common import fold, read_documents, slices, without_ids, working_table
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -126,7 +126,7 @@ def drop_unidentified(docs: DataFrame, least_score: float = LEAST_SCORE) -> Data
         return docs
     found = identify(docs, profiles)
     rejected = found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(F.col("doc_id").alias("_id"))
-    return docs.join(rejected, docs["doc_id"] == rejected["_id"], "left_anti")
+    return without_ids(docs, working_table(rejected, "language-rejected"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

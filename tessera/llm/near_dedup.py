@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_documents, slices, working_table
+from tessera.llm.common import marked, read_documents, slices, without_ids, working_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -135,9 +135,10 @@ def _pairs(rows: list[tuple]) -> pa.RecordBatch:
 
 def verify(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) of text digests whose texts' shingles are at least this similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    wanted = working_table(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "near-wanted")
     texts = working_table(
-        docs.select(text_digest().alias("digest"), "text")
+        marked(docs.select(text_digest().alias("digest"), "text"), wanted, "digest")
+        .filter("_marked")
         .join(wanted, "digest", "left_semi")
         .groupBy("digest")
         .agg(F.first("text").alias("text")),
@@ -215,7 +216,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Rows without doc_id stay, as do repeated rows of the document that stays.
     """
     dropped = near_classes(docs).filter(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
+    return without_ids(docs, working_table(dropped, "near-dropped"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
