@@ -40,15 +40,22 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def running_total(df: DataFrame, within: list[str], spread_by: list[str], amount: Column, name: str) -> DataFrame:
+def running_total(
+    df: DataFrame, within: list[str], order: list[str], amount: Column, name: str, ties: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows before this one among those with equal ``within``.
 
-    The rows of a key are dealt over cells by a hash of ``spread_by``; cells are summed first,
-    so a key that holds a large share of all rows never meets in one task. The order is fixed by
-    the hash, then by ``spread_by``; it is the same in every run. ``df`` is read twice.
+    Rows are ordered by a hash of ``order``, then by ``order`` and ``ties``, so the result depends
+    neither on how the rows are stored nor on the number of partitions. Ranges of the hash are
+    summed first and then worked on apart, so a key that holds a large share of all rows never
+    meets in one task. ``df`` is read twice.
     """
     cells = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.withColumn("_cell", F.pmod(F.xxhash64(*spread_by), F.lit(cells)).cast("int")).withColumn("_amount", amount)
+    dealt = (
+        df.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*order), 33))
+        .withColumn("_cell", F.shiftright(F.col("_hash") * cells, 31).cast("int"))
+        .withColumn("_amount", amount)
+    )
     keys = [*within, "_cell"]
     earlier = Window.partitionBy(*within).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -57,17 +64,17 @@ def running_total(df: DataFrame, within: list[str], spread_by: list[str], amount
         .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
         .drop("_sum")
     )
-    in_cell = Window.partitionBy(*keys).orderBy(*spread_by).rowsBetween(Window.unboundedPreceding, -1)
+    in_cell = Window.partitionBy(*keys).orderBy("_hash", *order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (
         dealt.join(offsets, keys)
         .withColumn(name, F.col("_before") + F.coalesce(F.sum("_amount").over(in_cell), F.lit(0)))
-        .drop("_cell", "_amount", "_before")
+        .drop("_hash", "_cell", "_amount", "_before")
     )
 
 
-def number_rows(df: DataFrame, within: list[str], spread_by: list[str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, within: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each key from 0 without gaps; see :func:`running_total`."""
-    return running_total(df, within, spread_by, F.lit(1).cast("long"), name)
+    return running_total(df, within, order, F.lit(1).cast("long"), name)
 
 
 def marked(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:

@@ -154,7 +154,7 @@ def word_spans(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OU
     plan = quotas({r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("size")).collect()})
     sources = spark.createDataFrame(plan, "source_no int, _source string, source_size bigint, target double")
     known = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = working_table(running_total(known, ["source_no"], ["doc_id", "row"], F.col("size"), "at"), "mix-places")
+    placed = working_table(running_total(known, ["source_no"], ["doc_id"], F.col("size"), "at", ("row",)), "mix-places")
     blocks = placed.filter("size > 0").select(
         "row",
         "source_no",
