@@ -17,7 +17,7 @@ from tessera.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 MARK_BITS = 1 << 24
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tessera.llm.common import fold, read_documents, slices, without_ids, workin
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
+COUNTED_AT_ONCE = 1_000_000
 # Documents whose n-grams lie further from every profile than this are in none of the languages.
 LEAST_SCORE = 0.1
 
@@ -51,7 +52,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             codes, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
             return codes, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
 
-        for part in slices(batches):
+        for part in slices(batches, size=COUNTED_AT_ONCE):
             texts: dict[str, list[str]] = defaultdict(list)
             for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
                 texts[lang].append(text)

@@ -28,8 +28,8 @@ OWN_CLASSES = 2000  # the most frequent words
 ENDINGS = 500
 FREQUENT_WORDS = 150_000  # looked up where the text is read; all others by a join
 END = b"\n"  # the end of a text counts as a word; no word can be written like this
-SLICE = 3_000_000
 KNOWN_WORDS = 300_000
+CLASS_SLICE = 600_000  # bytes, two for each word
 
 UPPER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 ENCODED = (
@@ -62,7 +62,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int32(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["word", "ending", "n"])
 
-        for part in slices(batches, size=SLICE):
+        for part in slices(batches):
             for text in part.column("text").to_pylist():
                 found.update(tokens(text))
             if len(found) > KNOWN_WORDS:
@@ -122,7 +122,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
-        for part in slices(batches, size=SLICE):
+        for part in slices(batches):
             rows = []
             for text in part.column("text").to_pylist():
                 classes, log_counts, keys = zip(*[known[w] for w in tokens(text)])
@@ -147,7 +147,7 @@ class Model(NamedTuple):
 
 
 def _class_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for part in slices(batches, "classes", SLICE // 4):
+    for part in slices(batches, "classes", CLASS_SLICE):
         texts = [np.frombuffer(c, np.uint16) for c in part.column("classes").to_pylist()]
         yield part, np.concatenate(texts), np.array([len(t) for t in texts])
 
