@@ -28,7 +28,7 @@ OWN_CLASSES = 2000  # the most frequent words
 ENDINGS = 500
 FREQUENT_WORDS = 150_000  # looked up where the text is read; all others by a join
 END = b"\n"  # the end of a text counts as a word; no word can be written like this
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 CLASS_SLICE = 600_000  # bytes, two for each word
 
 UPPER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")

@@ -26,7 +26,7 @@ DEPTH = 8
 RECALL = 0.995
 NEIGHBOURS = 4
 SEED = 11
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 
 
 def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:

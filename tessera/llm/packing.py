@@ -24,7 +24,7 @@ from tessera.llm.common import number_rows, read_documents, slices, working_tabl
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -44,20 +44,24 @@ class WordIds(dict):
 
     def of(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        missing = [w for w in set(words) if w not in self]
-        if missing and len(self) > KNOWN_WORDS:
-            self.clear()
-            missing = list(set(words))
-        self.learn([w for w in missing if not self.has_stop(w)])
-        stopped = [w for w in missing if self.has_stop(w)]
-        self.learn(list({w for word in stopped for w in (word[:-1], word[-1]) if w not in self}))
+        found = list(map(self.get, words))
+        if None in found:
+            if len(self) > KNOWN_WORDS:
+                self.clear()
+            self.add({w for w in words if w not in self})
+            found = map(self.__getitem__, words)
+        return b"".join(found)
+
+    def add(self, missing: set[str]) -> None:
+        stopped = {w for w in missing if self.has_stop(w)}
+        parts = {part for w in stopped for part in (w[:-1], w[-1])}
+        self.learn([w for w in (missing - stopped) | parts if w not in self])
         self.update((w, self[w[:-1]] + self[w[-1]]) for w in stopped)
-        return b"".join(map(self.__getitem__, words))
 
     @staticmethod
     def has_stop(word: str) -> bool:
-        """Whether a letter and one mark end the word: the tokenizer treats the mark apart."""
-        return word[-1:] in {".", ","} and word[-2:-1].isalpha()
+        """Whether a letter a-z and one mark end the word: the tokenizer treats the mark apart."""
+        return word[-1:] in {".", ","} and "a" <= word[-2:-1].lower() <= "z"
 
     def learn(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):

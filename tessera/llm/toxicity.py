@@ -31,7 +31,7 @@ LEAST_EVIDENCE = 25.0  # likelihood-ratio statistic
 LEAST_LIFT = 10.0  # times as frequent in toxic documents
 TURNS = 40
 RIDGE = 0.05
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 
 OUTER = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
 SPANS = "array<struct<start: int, end: int, probability: double>>"
