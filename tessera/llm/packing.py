@@ -61,7 +61,7 @@ class WordIds(dict):
     @staticmethod
     def has_stop(word: str) -> bool:
         """Whether a letter a-z and one mark end the word: the tokenizer treats the mark apart."""
-        return word[-1:] in {".", ","} and "a" <= word[-2:-1].lower() <= "z"
+        return word[-1:] in {".", ","} and word[-2:-1].isascii() and word[-2:-1].isalpha()
 
     def learn(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
