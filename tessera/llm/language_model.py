@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tessera.llm.chains import Chains, backward, forward
 from tessera.llm.common import fold, read_documents, slices, working_table
 
-STATES = 6
-TURNS = 4
+STATES = 5
+TURNS = 3
 OWN_CLASSES = 2000  # the most frequent words
 ENDINGS = 500
 FREQUENT_WORDS = 150_000  # looked up where the text is read; all others by a join
@@ -227,7 +227,8 @@ def score_texts(docs: DataFrame, training: str = "true") -> DataFrame:
     docs = docs.select("doc_id", "text", F.expr(training).alias("training"))
     counts = working_table(count_words(docs.filter("training")), "word-counts")
     vocabulary = summarize(counts)
-    encoded = working_table(encode(docs, vocabulary), "encoded")
+    # texts of like length go together: a slice takes as many steps as its longest text has words
+    encoded = working_table(encode(docs, vocabulary).sortWithinPartitions("n_tokens"), "encoded")
     model = train(encoded.filter("training"), vocabulary)
     rare = (
         encoded.select("row", F.explode("rare").alias("word"))

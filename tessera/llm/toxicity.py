@@ -23,13 +23,13 @@ from tessera.llm.common import fold, read_documents, slices
 from tessera.sources.tables import read_table
 
 # Training uses at most this many labelled documents, none longer than this many characters.
-SAMPLE_DOCUMENTS = 5000
+SAMPLE_DOCUMENTS = 2500
 SAMPLE_CHARS = 20_000
 
 BEGINNINGS = (3, 4, 5, 6)
 LEAST_EVIDENCE = 25.0  # likelihood-ratio statistic
 LEAST_LIFT = 10.0  # times as frequent in toxic documents
-TURNS = 40
+TURNS = 30
 RIDGE = 0.05
 KNOWN_WORDS = 150_000
 
@@ -39,7 +39,7 @@ SPANS = "array<struct<start: int, end: int, probability: double>>"
 
 def features(word: str) -> list[str]:
     """The word without outer punctuation, lower-cased, and its beginnings."""
-    core = OUTER.sub("", word).lower()
+    core = (word if word.isalpha() else OUTER.sub("", word)).lower()
     return [core, *(core[:n] + "*" for n in BEGINNINGS if len(core) > n)] if core else []
 
 
@@ -191,7 +191,9 @@ def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
                 ["doc_id", "score", "spans"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tag, f"doc_id bigint, score double, spans {SPANS}")
+    # texts of like length go together: a slice takes as many steps as its longest text has words
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions(F.length("text"))
+    return ordered.mapInArrow(tag, f"doc_id bigint, score double, spans {SPANS}")
 
 
 def _places(text: str, words: list[str]) -> list[tuple[int, int]]:
