@@ -245,9 +245,8 @@ def catalogue_integrity_checks(
              "orphan", "upload_batches", "batch_id"),
         rows(batch_columns.join(batch_ids, "batch_id", "left_anti"), "orphan", "batch_columns", "column_id"),
         rows(column_mappings.join(batch_ids, "batch_id", "left_anti"), "orphan", "column_mappings", "mapping_id"),
-        # Stored rows are checked per batch: one violation per missing batch.
-        rows(upload_rows.select("batch_id").distinct().join(batch_ids, "batch_id", "left_anti"),
-             "orphan", "upload_rows", "batch_id"),
+        rows(upload_rows.select("row_id", "batch_id").join(batch_ids, "batch_id", "left_anti"),
+             "orphan", "upload_rows", "row_id"),
         rows(datasets.filter(F.col("owner_id").isNotNull()).join(
             accounts.select(F.col("user_id").alias("owner_id")).distinct(), "owner_id", "left_anti"),
              "orphan", "datasets", "dataset_id"),
@@ -396,3 +395,26 @@ def replace_metric_rows(finals: DataFrame, metric_key: int, rows: DataFrame) ->
     """Final rows with every row of one metric replaced by ``rows`` (same layout)."""
     kept = finals.filter(F.col("metric_key") != metric_key)
     return kept.unionByName(rows.select(*finals.columns).filter(F.col("metric_key") == metric_key))
+
+
+def batch_size_drift(upload_batches: DataFrame, upload_rows: DataFrame) -> DataFrame:
+    """Per batch, the row count reported at upload, the rows stored, and stored minus reported."""
+    stored = upload_rows.groupBy("batch_id").agg(F.count("*").alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    return upload_batches.join(stored, "batch_id", "left").select(
+        "batch_id", "dataset_id", "total_rows", n.alias("stored_rows"), (n - F.col("total_rows")).alias("difference")
+    )
+
+
+def metric_freshness(datasets: DataFrame, upload_batches: DataFrame, upload_rows: DataFrame) -> DataFrame:
+    """Per dataset, its batches' newest update and newest stored row, and whether the row is later."""
+    newest = upload_rows.groupBy("batch_id").agg(F.max("created_at").alias("row_at"))
+    times = (
+        upload_batches.join(newest, "batch_id", "left")
+        .groupBy("dataset_id")
+        .agg(F.max("updated_at").alias("newest_batch_update"), F.max("row_at").alias("newest_row"))
+    )
+    lagging = F.coalesce(F.col("newest_row") > F.col("newest_batch_update"), F.lit(False))
+    return datasets.join(times, "dataset_id", "left").select(
+        "dataset_id", "newest_batch_update", "newest_row", lagging.alias("lagging")
+    )

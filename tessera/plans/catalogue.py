@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import catalogue as cat
 from tessera.operators import normalize as norm_op
+from tessera.session import new_state_dir
 from tessera.sources.tables import Tables
 
 
@@ -54,8 +55,11 @@ def quota_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_orphan_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the datasets table with the owners that no longer exist removed, and return it."""
     t = Tables(spark, folder)
-    return cat.repair_orphan_owners(t.datasets, t.accounts)
+    path = new_state_dir(spark, "datasets-repaired")
+    cat.repair_orphan_owners(t.datasets, t.accounts).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalogue_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +82,18 @@ def apply_mapping_requests(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def batch_size_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows reported at upload against rows stored, per batch."""
+    t = Tables(spark, folder)
+    return cat.batch_size_drift(t.upload_batches, t.upload_rows)
+
+
+def metric_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets whose newest stored row is later than the newest update of their batches."""
+    t = Tables(spark, folder)
+    return cat.metric_freshness(t.datasets, t.upload_batches, t.upload_rows)
+
+
 def mapping_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Mapped columns that stored rows do not carry under the same key."""
     t = Tables(spark, folder)

@@ -8,7 +8,7 @@ SELECT DISTINCT * FROM (
     SELECT 'orphan', 'column_mappings', mapping_id FROM column_mappings
     WHERE batch_id NOT IN (SELECT batch_id FROM upload_batches WHERE batch_id IS NOT NULL)
     UNION ALL
-    SELECT DISTINCT 'orphan', 'upload_rows', batch_id FROM upload_rows
+    SELECT 'orphan', 'upload_rows', row_id FROM upload_rows
     WHERE batch_id NOT IN (SELECT batch_id FROM upload_batches WHERE batch_id IS NOT NULL)
     UNION ALL
     SELECT 'orphan', 'datasets', dataset_id FROM datasets

@@ -13,8 +13,8 @@ Tables are Parquet folders under one root on shared storage:
 * ``deleted_batches`` and ``deleted_datasets``: append-only tombstones of applied deletions;
   :meth:`MetricStore.live` hides deleted entries from the catalogue tables.
 
-A partition overwrite commits atomically per job, and every write is a pure function of
-its inputs, so rerunning a job after a failure part way gives the same stored state.
+Every write is a pure function of its inputs, so rerunning a job after a failure part way
+gives the same stored state.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schema import FINAL_COLUMNS, FINAL_SCHEMA, PARTIAL_COLUMNS, PARTIAL_SCHEMA, STATUSES
+from tessera.sources.tables import Tables
 
 EVENT_SCHEMA = "batch_id bigint, status string, error_message string, updated_at timestamp"
 
@@ -38,6 +39,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+class StoredTables:
+    """The service tables as the jobs have left them.
+
+    Mappings come from the store once a job has replaced them, batches have their newest status,
+    and deleted datasets and batches are gone from every table.
+    """
+
+    def __init__(self, store: MetricStore, tables: Tables):
+        self.store = store
+        self.tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name.endswith("_requests"):
+            return self.tables[name]
+        stored = self.store.path(name)
+        if name == "column_mappings" and path_exists(self.store.spark, stored):
+            table = self.store.spark.read.parquet(stored)
+        else:
+            table = self.tables[name]
+        return self.store.live(self.store.current_batches(table) if name == "upload_batches" else table)
+
+
 class MetricStore:
     """Partial metrics, final metrics and batch events under ``root``."""
 
@@ -172,6 +197,9 @@ class MetricStore:
             table = table.join(gone_datasets, "dataset_id", "left_anti")
         return table
 
+    def tables(self, tables: Tables) -> StoredTables:
+        return StoredTables(self, tables)
+
     def scratch(self, name: str) -> str:
         """A folder for intermediate tables of one run (lineage cut by writing them)."""
         return os.path.join(self.root, "scratch", name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import ingest
+from tessera.session import new_state_dir
 from tessera.sources.tables import Tables
 
 
@@ -46,5 +47,9 @@ def sanitize_file_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sanitize_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file with its cells sanitised; see ``ingest.write_sanitized_csv``."""
-    return ingest.sanitize_upload_lines(_files(spark, folder))
+    """Write every file with its cells sanitised as CSV text, and return the lines written."""
+    root = new_state_dir(spark, "sanitized")
+    ingest.sanitize_upload_lines(_files(spark, folder)).write.parquet(f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines")
+    ingest.write_sanitized_csv(lines, f"{root}/csv")
+    return lines

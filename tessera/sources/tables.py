@@ -32,35 +32,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+SCAN_PARTITIONS = "spark.tessera.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+    """Redistribute a scan over ``spark.tessera.scanPartitions`` partitions, where the session sets it.
 
-    A table stored as one file with a few row groups is read by a few tasks only, and the
-    heavy per-row work after it (JSON parsing, regular expressions, the first aggregation)
-    would run on a few cores. Such a scan is redistributed round-robin over twice the default
-    parallelism. A scan that already has that many splits, as any large table on a cluster
-    has, is returned unchanged, so no shuffle is added at scale.
+    A table kept as few large files is read by few tasks, and costly work per row follows. The
+    setting is off by default, since a table of many files is read by many tasks anyway.
     """
-    slots = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A table of the folder read as a file stream: each new file of it is new input.
 
-    The folder is the stream's source directory and only files named like the table are
-    picked up, so a landing area can receive new parts of the table over time.
+    The table may be one file, several files with its name first, or a folder of part files.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 class Tables:

@@ -87,14 +87,22 @@ def test_column_name_safety(spark):
 
 
 def test_sanitize_value(spark):
-    # Made-up hostile values for the test.
-    raw = [None, "  ", "a<b>&'\"", "x' OR 1=1 --", "<script>alert(1)</script>ok", "café", "zero​width", "y" * 1200]
-    out = _apply(spark, sanitize_value, raw)
-    assert out[0] == "" and out[1] == "  "
-    # The single quote is an injection pattern, removed before HTML encoding.
-    assert out[2] == "a&lt;b&gt;&amp;&quot;"
-    assert "OR" not in out[3] and "--" not in out[3] and "'" not in out[3]
-    assert out[4] == "ok"
-    assert out[5] == "caf&#233;"
-    assert out[6] == "zerowidth"
-    assert len(out[7]) == 1000
+    # Made-up hostile and ordinary values for the test.
+    cases = {
+        None: "",
+        "  ": "  ",
+        "O'Brien": "O'Brien",
+        "Update 2024": "Update 2024",
+        "select or drop -- later": "select or drop -- later",
+        "café 5 < 6 & 7": "café 5 &lt; 6 &amp; 7",
+        "<b>bold</b> text": "bold text",
+        "<script>alert(1)</script>ok": "ok",
+        "before<script>never closed": "before",
+        "javascript:alert(1)": "alert(1)",
+        "x' OR 1=1 --": "x",
+        "x'; DROP TABLE t; --": "x;",
+        "a UNION ALL SELECT secret": "a ",
+        "zero\u200bwidth\x00": "zerowidth",
+        "y" * 1200: "y" * 1000,
+    }
+    assert _apply(spark, sanitize_value, list(cases)) == list(cases.values())
