@@ -23,11 +23,11 @@ from tessera.llm.common import fold, read_documents, slices
 from tessera.sources.tables import read_table
 
 # Training uses at most this many labelled documents, none longer than this many characters.
-SAMPLE_DOCUMENTS = 2500
+SAMPLE_DOCUMENTS = 5000
 SAMPLE_CHARS = 20_000
 
-BEGINNINGS = (3, 4, 5, 6)
-LEAST_EVIDENCE = 25.0  # likelihood-ratio statistic
+BEGINNINGS = (3, 4, 5, 6, 7, 8)
+LEAST_EVIDENCE = 20.0  # likelihood-ratio statistic
 LEAST_LIFT = 10.0  # times as frequent in toxic documents
 TURNS = 30
 RIDGE = 0.05
@@ -38,9 +38,9 @@ SPANS = "array<struct<start: int, end: int, probability: double>>"
 
 
 def features(word: str) -> list[str]:
-    """The word without outer punctuation, lower-cased, and its beginnings."""
+    """What all words share, the word without outer punctuation, lower-cased, and its beginnings."""
     core = (word if word.isalpha() else OUTER.sub("", word)).lower()
-    return [core, *(core[:n] + "*" for n in BEGINNINGS if len(core) > n)] if core else []
+    return ["*", core, *(core[:n] + "*" for n in BEGINNINGS if len(core) > n)] if core else ["*"]
 
 
 @dataclass
@@ -78,6 +78,16 @@ def _telling(own: np.ndarray, others: np.ndarray, toxic: int, clean: int) -> np.
     return (2 * sum(parts) >= LEAST_EVIDENCE) & (lift >= LEAST_LIFT)
 
 
+def _contexts(docs: list[np.ndarray], of_word: np.ndarray, label: np.ndarray, features: int) -> np.ndarray:
+    """How many different words precede each feature in toxic texts: copies of a text add none."""
+    pairs = [np.stack([d[1:], d[:-1]]) for d, toxic in zip(docs, label) if toxic and len(d) > 1]
+    if not pairs:
+        return np.zeros(features)
+    word, before = np.unique(np.concatenate(pairs, 1), axis=1)
+    codes = of_word[word] * len(of_word) + before[:, None]
+    return np.bincount(np.unique(codes) // len(of_word), minlength=features)
+
+
 def train_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     """Fit the field to labelled texts. Without both kinds of text, every score is near 0."""
     label = np.array(toxic, bool)
@@ -86,22 +96,26 @@ def train_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     words: dict[str, int] = {}
     docs = [np.array([words.setdefault(w, len(words)) for w in t.split()], np.int64) for t in texts]
     lengths = np.array([len(d) for d in docs])
-    names: dict[str, int] = {"": 0}
-    of_word = np.zeros((len(words), 1 + len(BEGINNINGS)), np.int64)
+    names: dict[str, int] = {"": 0, "*": 1}
+    of_word = np.zeros((len(words), 2 + len(BEGINNINGS)), np.int64)
     for word, i in words.items():
         found = [names.setdefault(f, len(names)) for f in features(word)]
         of_word[i, : len(found)] = found
     seen = np.zeros((2, len(names)))
     for doc, is_toxic in zip(docs, label):
         seen[int(is_toxic), np.unique(of_word[np.unique(doc)])] += 1
-    telling = _telling(seen[1], seen[0], int(label.sum()), int((~label).sum()))
-    telling[0] = False
+    telling = _telling(np.minimum(seen[1], _contexts(docs, of_word, label, len(names))), seen[0], int(label.sum()), int((~label).sum()))
+    telling[[0, names["*"]]] = False
 
+    # the weights are learned from all toxic texts and as many clean ones, the score from all
+    fitted = np.sort(np.concatenate([np.flatnonzero(label), np.flatnonzero(~label)[: int(label.sum())]]))
+    every, every_length, every_label = np.concatenate(docs), lengths, label
+    docs, lengths, label = [docs[i] for i in fitted], lengths[fitted], label[fitted]
     word = np.concatenate(docs)
     tag = telling[of_word].any(1)[word] & np.repeat(label, lengths)
-    # weights are learned for features that occur in several documents, others stay 0
-    free = (seen.sum(0) >= 3).astype(float)
-    free[0] = 0
+    # weights are learned for telling features and for what all words share, others stay 0
+    free = telling.astype(float)
+    free[names["*"]] = 1
     at = np.flatnonzero(lengths)
     first = (np.cumsum(lengths) - lengths)[at]
     inner = np.ones(len(word), bool)
@@ -121,9 +135,9 @@ def train_tagger(texts: list[str], toxic: list[int]) -> Tagger:
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             v += 0.4 * (m / (1 - 0.9**turn)) / (np.sqrt(s / (1 - 0.99**turn)) + 1e-6)
-    gamma, _ = _marginals(value[0][of_word].sum(1)[word], lengths, np.exp(value[1]), np.exp(value[2]))
-    expected = np.bincount(np.repeat(np.arange(len(docs)), lengths), gamma[:, 1], len(docs))
-    slope, base = _logistic(np.log(expected + 1e-3), label)
+    gamma, _ = _marginals(value[0][of_word].sum(1)[every], every_length, np.exp(value[1]), np.exp(value[2]))
+    expected = np.bincount(np.repeat(np.arange(len(every_length)), every_length), gamma[:, 1], len(every_length))
+    slope, base = _logistic(np.log(expected + 1e-3), every_label)
     weights = {name: float(value[0][i]) for name, i in names.items() if abs(value[0][i]) > 1e-3}
     return Tagger(weights, np.exp(value[1]), np.exp(value[2]), slope, base)
 
