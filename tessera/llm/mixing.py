@@ -199,7 +199,7 @@ def take_words(docs: DataFrame) -> DataFrame:
         for part in slices(batches):
             texts = []
             for text, spans, turn in zip(*(part.column(c).to_pylist() for c in ("text", "spans", "_turn"))):
-                own = [(s["start"], s["end"]) for s in spans if s["turn"] == turn]
+                own = sorted((s["start"], s["end"]) for s in spans if s["turn"] == turn)
                 starts = [m.start() for m in word.finditer(text)]
                 starts[0], ends = 0, [*starts, len(text)]
                 texts.append("".join(text[starts[a] : ends[b]] for a, b in own))
