@@ -109,28 +109,41 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     logs = np.log10(vocabulary.counts + 0.5).tolist()
 
     class Words(dict):
-        """Class, logarithm of the count (rare: 0) and hash (frequent: none) of a word."""
+        """Number of a word in three lists: class, logarithm of the count (rare: 0), and hash."""
 
-        def __missing__(self, word: bytes) -> tuple[int, float, int | None]:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
+        def __init__(self) -> None:
+            self.classes, self.logs, self.keys, self.rare = [], [], [], []
+
+        def __missing__(self, word: bytes) -> int:
             key = word_key(word)
             at = place.get(key)
-            own = at if at is not None and at < OWN_CLASSES else OWN_CLASSES + ending(word)
-            self[word] = found = (own, 0.0, key) if at is None else (own, logs[at], None)
-            return found
+            self[word] = number = len(self.keys)
+            self.classes.append(at if at is not None and at < OWN_CLASSES else OWN_CLASSES + ending(word))
+            self.logs.append(0.0 if at is None else logs[at])
+            self.keys.append(key)
+            self.rare.append(at is None)
+            return number
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
         for part in slices(batches):
-            rows = []
-            for text in part.column("text").to_pylist():
-                classes, log_counts, keys = zip(*[known[w] for w in tokens(text)])
-                rare = [k for k in keys if k is not None]
-                rows.append((len(classes), len(classes) - len(rare), sum(log_counts), np.array(classes, np.uint16).tobytes(), rare))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))
+            if len(known) > KNOWN_WORDS:
+                known = Words()
+            texts = [tokens(text) for text in part.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, texts)])
+            word = np.fromiter((known[w] for text in texts for w in text), np.int64, ends[-1])
+            rare = np.array(known.rare)[word]
+            rare_ends = np.append(0, np.cumsum(rare))[ends]
+            classes = np.array(known.classes, np.uint16)[word]
+            columns = [
+                pa.array(np.diff(ends)),
+                pa.array(np.diff(ends) - np.diff(rare_ends)),
+                pa.array(np.add.reduceat(np.array(known.logs)[word], ends[:-1])),
+                pa.array([classes[start:end].tobytes() for start, end in zip(ends, ends[1:])], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(np.array(known.keys)[word[rare]], pa.int64())),
+            ]
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("row", "doc_id", "training")), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                [*(part.column(c) for c in ("row", "doc_id", "training")), *columns],
                 ["row", "doc_id", "training", "n_tokens", "n_known", "log_counts", "classes", "rare"],
             )
 
