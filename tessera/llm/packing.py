@@ -13,6 +13,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,17 @@ from tessera.llm.common import number_rows, read_documents, slices, working_tabl
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 600_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+# Characters by which the tokenizer's model knows the 256 byte values: printable ones stand for
+# themselves, the others follow from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class WordIds(dict):
     """Token ids of words as little-endian bytes.
 
@@ -41,31 +48,36 @@ class WordIds(dict):
 
         with open(tokenizer_path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
+        self.model = self.tokenizer.model
 
     def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.get, words))
-        if None in found:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-            self.add({w for w in words if w not in self})
-            found = map(self.__getitem__, words)
-        return b"".join(found)
-
-    def add(self, missing: set[str]) -> None:
-        stopped = {w for w in missing if self.has_stop(w)}
-        parts = {part for w in stopped for part in (w[:-1], w[-1])}
-        self.learn([w for w in (missing - stopped) | parts if w not in self])
-        self.update((w, self[w[:-1]] + self[w[-1]]) for w in stopped)
-
-    @staticmethod
-    def has_stop(word: str) -> bool:
-        """Whether a letter a-z and one mark end the word: the tokenizer treats the mark apart."""
-        return word[-1:] in {".", ","} and word[-2:-1].isascii() and word[-2:-1].isalpha()
-
-    def learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and (word.isascii() or max(word) < "\u0130"):
+            lower = word.lower()
+            found = self.of_letters(word) if lower == word else self[lower]
+        elif word[-1:] in {".", ","} and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            # after a letter a-z, one final mark is a token apart
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def of_letters(self, word: str) -> bytes:
+        """Ids of a lower-case word of Latin letters, which the tokenizer neither changes nor splits."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+
+@cache
+def word_ids(tokenizer_path: str) -> WordIds:
+    """One lookup for each Python process, so that later tasks know the words of earlier ones."""
+    return WordIds(tokenizer_path)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -76,7 +88,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUEN
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(tokenizer_path)
+        ids = word_ids(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for part in slices(batches):
             rows = []
