@@ -418,3 +418,55 @@ def metric_freshness(datasets: DataFrame, upload_batches: DataFrame, upload_rows
     return datasets.join(times, "dataset_id", "left").select(
         "dataset_id", "newest_batch_update", "newest_row", lagging.alias("lagging")
     )
+
+
+def suggest_mappings(upload_batches: DataFrame, batch_columns: DataFrame, column_mappings: DataFrame) -> DataFrame:
+    """Suggest a system field for each column of the Pending batches, by how its name was mapped before.
+
+    A column asks for the field that columns of its name (ignoring case) were mapped to most
+    often. Where several columns of a batch ask for the same field, the one with most votes gets
+    it, then the first by name and id; the others get none.
+    """
+    votes = (
+        column_mappings.filter(F.col("system_field").between(0, 12))
+        .groupBy(F.lower("source_column").alias("name"), "system_field")
+        .agg(F.count(F.lit(1)).alias("votes"))
+    )
+    best = votes.groupBy("name").agg(F.max(F.struct("votes", -F.col("system_field"), "system_field")).alias("best"))
+    pending = upload_batches.filter(F.col("status") == "Pending").select("batch_id")
+    asked = (
+        batch_columns.join(pending, "batch_id", "left_semi")
+        .join(best, F.lower("source_name") == F.col("name"), "left")
+        .select("column_id", "batch_id", "source_name", "best.system_field", "best.votes")
+    )
+    order = Window.partitionBy("batch_id", "system_field").orderBy(F.desc("votes"), "source_name", "column_id")
+    wins = (F.row_number().over(order) == 1) & F.col("system_field").isNotNull()
+    return asked.withColumn("wins", wins).select(
+        "column_id",
+        "batch_id",
+        "source_name",
+        F.when(F.col("wins"), F.col("system_field")).alias("suggested_field"),
+        F.when(F.col("wins"), F.col("votes")).otherwise(F.lit(0)).cast("long").alias("votes"),
+    )
+
+
+def decide_dataset_requests(requests: DataFrame) -> DataFrame:
+    """``requests`` (request_id, user_id, name, requested_at) with ``accepted`` and ``reason``.
+
+    Blank names and impossible users are refused and use up no quota; each user gets the first
+    datasets asked for, up to the limit. Only those few rows per user are ranked in full.
+    """
+    refused = (
+        F.when(F.coalesce(F.col("name"), F.lit("")).rlike(r"(?U)^\s*\z"), F.lit("blank_name"))
+        .when(F.coalesce(F.col("user_id"), F.lit(0)) <= 0, F.lit("bad_user"))
+    )
+    first = Window.partitionBy("user_id").orderBy("requested_at", "request_id")
+    within = (
+        requests.filter(refused.isNull())
+        .withColumn("place", F.row_number().over(first))
+        .filter(F.col("place") <= MAX_DATASETS_PER_USER)
+        .select("request_id", F.lit(True).alias("within"))
+    )
+    reason = F.coalesce(refused, F.when(F.col("within").isNull(), F.lit("quota")))
+    decided = requests.join(within, "request_id", "left").withColumn("reason", reason)
+    return decided.withColumn("accepted", F.col("reason").isNull()).drop("within")

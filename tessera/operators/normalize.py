@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import normalize as N
+from tessera.functions.sanitize import sanitize_column_name
 from tessera.operators.mapping import lookup_column, mapping_lookup
-from tessera.schema import ACTIVE_STATUSES, AMOUNT_TYPE, NORMALIZED_COLUMNS, READ_FIELDS
+from tessera.schema import ACTIVE_STATUSES, AMOUNT_TYPE, NORMALIZED_COLUMNS, PERSONAL_FIELDS, READ_FIELDS
 from tessera.sources.tables import spread
 
 ROW_MAP_TYPE = "map<string,string>"
@@ -147,6 +148,35 @@ def parse_stored_rows(upload_rows: DataFrame, upload_batches: DataFrame) -> Data
     )
 
 
+def mask_personal_fields(upload_rows: DataFrame, column_mappings: DataFrame) -> DataFrame:
+    """Stored rows with null in place of names, emails, phones and birth dates.
+
+    A key is personal if its batch maps it to one of these fields, ignoring case, either as it is
+    or after the cleaning that column names get at upload. Other keys and texts stay as they are.
+    Returns ``row_id, batch_id, created_at, values`` and ``masked``, the number of values removed.
+    """
+    personal = (
+        column_mappings.filter(F.col("system_field").isin(*PERSONAL_FIELDS))
+        .groupBy("batch_id")
+        .agg(F.collect_set(F.lower("source_column")).alias("personal"))
+    )
+    rows = upload_rows.join(personal, "batch_id", "left").withColumn("stored", parse_row_json(F.col("row_json")))
+
+    def is_personal(key: Column) -> Column:
+        return F.array_contains("personal", F.lower(key)) | F.array_contains("personal", F.lower(sanitize_column_name(key)))
+
+    values = F.when(
+        F.col("personal").isNotNull(), F.transform_values("stored", lambda k, v: F.when(~is_personal(k), v))
+    ).otherwise(F.col("stored"))
+
+    def present(column: str) -> Column:
+        return F.coalesce(F.size(F.filter(F.map_values(column), lambda v: v.isNotNull())), F.lit(0))
+
+    return rows.withColumn("values", values).select(
+        "row_id", "batch_id", "created_at", "values", (present("stored") - present("values")).cast("int").alias("masked")
+    )
+
+
 def normalization_quality(
     upload_rows: DataFrame,
     upload_batches: DataFrame,

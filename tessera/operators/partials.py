@@ -30,6 +30,7 @@ from tessera.schema import (
     TOTAL_CUSTOMERS,
     TOTAL_ORDERS,
     TOTAL_REVENUE,
+    VALUE_TYPE,
 )
 
 _ENTRY_FIELDS = ("metric_key", "bucket", "period", "amount", "distinct_key")
@@ -50,12 +51,15 @@ def _null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def partial_metrics(norm: DataFrame) -> DataFrame:
+def partial_metrics(norm: DataFrame, flag_oversized: bool = False) -> DataFrame:
     """Partial metric rows of every batch in ``norm``.
 
     ``norm`` holds normalised rows plus ``has_customer_mapping``. Customers-or-rows metrics
     (1, 10, 11, 12) count distinct non-null customer ids when the batch maps a customer id,
     else rows. Region, age and gender use the sentinel month 1900-01-01.
+
+    A sum that does not fit ``decimal(20,4)`` fails the query. With ``flag_oversized`` it gives a
+    null ``sum_value`` instead, and an added column ``oversized`` is true.
     """
     c = F.col
     period = c("period_month")
@@ -107,7 +111,9 @@ def partial_metrics(norm: DataFrame) -> DataFrame:
     with_keys = groups.select("*", key_out.alias("out_key"))
     k = c("out_key")
     customers_or_rows = F.when(c("has_customer_mapping"), c("distinct_keys")).otherwise(c("rows"))
-    sum_value = F.when(k.isin(TOTAL_REVENUE, AVG_ORDER_VALUE, MONTHLY_REVENUE_TREND), to_value(c("amount_sum")))
+    rounded = F.round("amount_sum", 4).try_cast(VALUE_TYPE) if flag_oversized else to_value(c("amount_sum"))
+    oversized = [(c("amount_sum").isNotNull() & rounded.isNull()).alias("oversized")] if flag_oversized else []
+    sum_value = F.when(k.isin(TOTAL_REVENUE, AVG_ORDER_VALUE, MONTHLY_REVENUE_TREND), rounded)
     count_value = (
         F.when(k == AVG_ORDER_VALUE, c("amount_count"))
         .when(k == TOTAL_ORDERS, c("distinct_keys"))
@@ -122,6 +128,7 @@ def partial_metrics(norm: DataFrame) -> DataFrame:
         "period",
         sum_value.alias("sum_value"),
         count_value.cast("long").alias("count_value"),
+        *oversized,
     )
 
 

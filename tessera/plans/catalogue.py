@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import catalogue as cat
 from tessera.operators import normalize as norm_op
@@ -98,3 +99,27 @@ def mapping_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Mapped columns that stored rows do not carry under the same key."""
     t = Tables(spark, folder)
     return norm_op.mapping_key_drift(t.column_mappings, t.upload_rows)
+
+
+def suggest_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """A system field for each column of the batches that wait for a mapping."""
+    t = Tables(spark, folder)
+    return cat.suggest_mappings(t.upload_batches, t.batch_columns, t.column_mappings)
+
+
+def create_datasets(requests: DataFrame) -> DataFrame:
+    """Decide requests for new datasets, write the accepted ones, and return the decisions.
+
+    The new datasets lie in a new folder of the shared storage, under the id of their request, so
+    that a repeated run makes the same ones.
+    """
+    spark = requests.sparkSession
+    decided = cat.decide_dataset_requests(requests)
+    decided.filter("accepted").select(
+        F.col("request_id").alias("dataset_id"),
+        "name",
+        F.col("user_id").alias("owner_id"),
+        F.col("requested_at").alias("created_at"),
+        F.col("requested_at").alias("updated_at"),
+    ).write.parquet(new_state_dir(spark, "datasets-created"))
+    return decided.select("request_id", "user_id", "accepted", "reason")

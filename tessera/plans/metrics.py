@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import finals as finals_op
@@ -19,6 +19,7 @@ from tessera.operators import reads
 from tessera.operators.mapping import mapping_lookup as lookup_op
 from tessera.functions.numeric import to_value
 from tessera.schema import ACTIVE_STATUSES, FINAL_COLUMNS, SUCCEEDED
+from tessera.session import new_state_dir
 from tessera.sources.tables import Tables
 
 
@@ -235,6 +236,52 @@ def late_revenue_changes(norm: DataFrame) -> DataFrame:
     return out.filter(F.col("revenue_on_time") != F.col("revenue_all"))
 
 
+def repeated_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with and without orders that a later batch of the dataset uploads again."""
+    t = Tables(spark, folder)
+    return revenue_of_repeated_orders(_norm(t), t.upload_batches)
+
+
+def revenue_of_repeated_orders(norm: DataFrame, upload_batches: DataFrame) -> DataFrame:
+    """Revenue per (dataset, month) as counted, and with each order taken from its newest batch only.
+
+    Rows are first added up per order, batch and month, so the window over the batches of an
+    order sees few rows, also for an order id that many rows share. Months without a superseded
+    row are left out.
+    """
+    created = upload_batches.groupBy("batch_id").agg(F.max("created_at").alias("batch_created_at"))
+    per_order = (
+        norm.groupBy("dataset_id", "order_id", "batch_id", F.col("period_month").alias("period"))
+        .agg(F.sum("order_amount").alias("amount"), F.count(F.lit(1)).alias("rows"))
+        .join(created, "batch_id")
+    )
+    upload = F.struct("batch_created_at", "batch_id")
+    newest = F.max(upload).over(Window.partitionBy("dataset_id", "order_id"))
+    flagged = per_order.withColumn("superseded", F.col("order_id").isNotNull() & (upload < newest))
+    zero = F.lit(0).cast("decimal(20,4)")
+    return (
+        flagged.groupBy("dataset_id", "period")
+        .agg(
+            F.coalesce(to_value(F.sum("amount")), zero).alias("revenue_counted"),
+            F.coalesce(to_value(F.sum(F.when(~F.col("superseded"), F.col("amount")))), zero).alias("revenue_once"),
+            F.coalesce(F.sum(F.when(F.col("superseded"), F.col("rows"))), F.lit(0)).alias("superseded_rows"),
+        )
+        .filter("superseded_rows > 0")
+    )
+
+
+def mask_personal_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the stored rows without personal values, and return what was masked.
+
+    The copy has the columns of ``upload_rows`` and lies in a new folder of the shared storage.
+    """
+    t = Tables(spark, folder)
+    masked = norm_op.mask_personal_fields(t.upload_rows, t.column_mappings)
+    copy = masked.select("row_id", "batch_id", F.to_json("values").alias("row_json"), "created_at")
+    copy.write.parquet(new_state_dir(spark, "rows-masked"))
+    return masked.select("row_id", "batch_id", "values", "masked")
+
+
 def rebuild_finals_of_succeeded(t: Tables) -> DataFrame:
     """Finals of every dataset computed from Succeeded batches only."""
     return finals_op.final_metrics(_partials(t, statuses=(SUCCEEDED,))).select(*FINAL_COLUMNS)

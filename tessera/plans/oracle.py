@@ -38,6 +38,7 @@ DEPENDS_ON = {
     "affected_slices": ["partial_metrics"],
     "final_metrics_incremental": ["partial_metrics"],
     "late_row_impact": ["normalized_with_flags"],
+    "repeated_order_revenue": ["normalized_with_flags"],
     "batch_details": ["batch_columns_nested"],
     "upload_history": ["batch_columns_nested"],
     "apply_mapping_requests": ["validate_mapping_requests"],

@@ -79,6 +79,8 @@ DATE_MIN, DATE_MAX = dt.date(1900, 1, 1), dt.date(2100, 12, 31)
 
 # Limits of the upload service.
 MAX_DATASETS_PER_USER = 2
+# Name, Email, Phone and BirthDate: what identifies a customer.
+PERSONAL_FIELDS = (0, 1, 2, 4)
 MAX_BATCHES_PER_DATASET = 5
 MAX_FILE_BYTES = 10 * 1024 * 1024
 MAX_ROWS_PER_FILE = 100_000

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import ingest
+from tessera.operators import ingest, normalize
 from tessera.plans import catalogue, jobs
 from tessera.plans.store import MetricStore
+from tessera.sources.tables import Tables
 from tests import tables as T
 
 REQUESTS = (
@@ -92,3 +93,32 @@ def test_size_drift_and_freshness(spark, service):
     drift = {r.batch_id: (r.stored_rows, r.difference) for r in catalogue.batch_size_drift(spark, folder).collect()}
     assert drift == {1: (1, 1), 2: (1, 1)}
     assert [r.lagging for r in catalogue.metric_freshness(spark, folder).collect()] == [False]
+
+
+def test_batch_with_too_large_sum_fails_alone(spark, service):
+    folder, store = service
+    T.stored_rows(spark, [(60, 1, {"Day": "2024-03-01", "Small": "9" * 17})]).write.mode("append").parquet(
+        f"{folder}/upload_rows.parquet"
+    )
+    assert revenue(jobs.run_batch_etl(spark, folder, store)) == 3
+    state = {r.batch_id: (r.status, r.error_message) for r in store.tables(Tables(spark, folder)).upload_batches.collect()}
+    assert state == {1: ("Mapped", jobs.OVERSIZED), 2: ("Succeeded", None)}
+
+
+def test_masked_rows_keep_all_but_personal_values(spark):
+    rows = T.stored_rows(spark, [(1, 1, {"E-Mail (work)": "a@b.c", "NAME": "", "Note": "Ann", "Phone": None}), (2, 2, {"Name": "Ann"})])
+    mapped = T.mappings(spark, [(1, "E-Mail work", 1), (1, "name", 0), (1, "Phone", 2), (1, "Note", 11), (2, "Name", 12)])
+    found = {r.row_id: (r["values"], r.masked) for r in normalize.mask_personal_fields(rows, mapped).collect()}
+    assert found == {
+        1: ({"E-Mail (work)": None, "NAME": None, "Note": "Ann", "Phone": None}, 2),
+        2: ({"Name": "Ann"}, 0),
+    }
+
+
+def test_dataset_requests_are_decided_in_order(spark):
+    asked = [(5, 1, "a"), (4, 1, " \u3000"), (3, 1, "b"), (2, 0, "c"), (1, 1, "a"), (6, 2, "a"), (7, 1, None)]
+    requests = spark.createDataFrame(
+        [(i, u, n, T.T0) for i, u, n in asked], "request_id bigint, user_id bigint, name string, requested_at timestamp"
+    )
+    found = {r.request_id: r.reason for r in catalogue.create_datasets(requests).collect()}
+    assert found == {1: None, 2: "bad_user", 3: None, 4: "blank_name", 5: "quota", 6: None, 7: "blank_name"}
