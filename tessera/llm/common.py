@@ -107,7 +107,10 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``size`` bytes of text, one row at least."""
+    """Cut record batches so that each slice holds about ``size`` bytes of text, one row at least.
+
+    At the end, free memory goes back to the system: Python workers outlive their tasks.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -116,4 +119,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(int(start), int(end - start))
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -25,7 +25,7 @@ from tessera.llm.common import number_rows, read_documents, slices, working_tabl
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 150_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -40,7 +40,8 @@ class WordIds(dict):
     """Token ids of words as little-endian bytes.
 
     The tokenizer drops white space and never joins characters across it, so the ids of a text
-    are those of its words in order. Words are looked up once and forgotten when there are many.
+    are those of its words in order. Words looked up are remembered; when there are many, those not
+    used since the last such moment are forgotten.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -49,23 +50,29 @@ class WordIds(dict):
         with open(tokenizer_path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
         self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
 
     def of(self, text: str) -> bytes:
         if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.look_up(word)
+        self[word] = found
+        return found
+
+    def look_up(self, word: str) -> bytes:
         if word.isalpha() and (word.isascii() or max(word) < "\u0130"):
             lower = word.lower()
-            found = self.of_letters(word) if lower == word else self[lower]
-        elif word[-1:] in {".", ","} and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            return self.of_letters(word) if lower == word else self[lower]
+        if word[-1:] in {".", ","} and word[-2:-1].isascii() and word[-2:-1].isalpha():
             # after a letter a-z, one final mark is a token apart
-            found = self[word[:-1]] + self[word[-1]]
-        else:
-            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = found
-        return found
+            return self[word[:-1]] + self[word[-1]]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def of_letters(self, word: str) -> bytes:
         """Ids of a lower-case word of Latin letters, which the tokenizer neither changes nor splits."""
