@@ -33,6 +33,19 @@ from tessera.schema import (
     VALUE_TYPE,
 )
 
+# Metrics that come from the group "amounts per month".
+AMOUNT_METRICS = (TOTAL_REVENUE, AVG_ORDER_VALUE, MONTHLY_REVENUE_TREND)
+STAGE_ONE_METRICS = (
+    *AMOUNT_METRICS,
+    TOTAL_ORDERS,
+    TOTAL_CUSTOMERS,
+    PENDING_ORDERS,
+    PRODUCT_CATEGORY_SALES,
+    REGION_DISTRIBUTION,
+    AGE_DISTRIBUTION,
+    GENDER_SHARE,
+)
+
 _ENTRY_FIELDS = ("metric_key", "bucket", "period", "amount", "distinct_key")
 
 
@@ -51,8 +64,12 @@ def _null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def partial_metrics(norm: DataFrame, flag_oversized: bool = False) -> DataFrame:
-    """Partial metric rows of every batch in ``norm``.
+def partial_metrics(
+    norm: DataFrame, flag_oversized: bool = False, metrics: tuple[int, ...] = STAGE_ONE_METRICS
+) -> DataFrame:
+    """Partial metric rows of every batch in ``norm``, for the given ``metrics``.
+
+    Rows feed only the metrics asked for, and only the fields these need are parsed.
 
     ``norm`` holds normalised rows plus ``has_customer_mapping``. Customers-or-rows metrics
     (1, 10, 11, 12) count distinct non-null customer ids when the batch maps a customer id,
@@ -68,23 +85,26 @@ def partial_metrics(norm: DataFrame, flag_oversized: bool = False) -> DataFrame:
     no_amount = _null("decimal(28,8)")
     no_key = _null("string")
     sentinel = F.lit(SENTINEL_MONTH)
+    amounts = [m for m in AMOUNT_METRICS if m in metrics]
+    sources = {
+        TOTAL_REVENUE: (amount.isNotNull(), no_key, period, amount, no_key),
+        TOTAL_ORDERS: (c("order_id").isNotNull(), no_key, period, no_amount, c("order_id")),
+        TOTAL_CUSTOMERS: (customer.isNotNull(), no_key, period, no_amount, customer),
+        PENDING_ORDERS: (c("order_status") == "pending", no_key, period, no_amount, no_key),
+        PRODUCT_CATEGORY_SALES: (
+            c("product_category").isNotNull(), c("product_category"), period, no_amount, no_key
+        ),
+        REGION_DISTRIBUTION: (c("region").isNotNull(), c("region"), sentinel, no_amount, customer),
+        AGE_DISTRIBUTION: (c("age_bucket").isNotNull(), c("age_bucket"), sentinel, no_amount, customer),
+        GENDER_SHARE: (c("gender").isNotNull(), c("gender"), sentinel, no_amount, customer),
+    }
     entries = F.array_compact(
         F.array(
-            _entry(amount.isNotNull(), TOTAL_REVENUE, no_key, period, amount, no_key),
-            _entry(c("order_id").isNotNull(), TOTAL_ORDERS, no_key, period, no_amount, c("order_id")),
-            _entry(customer.isNotNull(), TOTAL_CUSTOMERS, no_key, period, no_amount, customer),
-            _entry(c("order_status") == "pending", PENDING_ORDERS, no_key, period, no_amount, no_key),
-            _entry(
-                c("product_category").isNotNull(),
-                PRODUCT_CATEGORY_SALES,
-                c("product_category"),
-                period,
-                no_amount,
-                no_key,
-            ),
-            _entry(c("region").isNotNull(), REGION_DISTRIBUTION, c("region"), sentinel, no_amount, customer),
-            _entry(c("age_bucket").isNotNull(), AGE_DISTRIBUTION, c("age_bucket"), sentinel, no_amount, customer),
-            _entry(c("gender").isNotNull(), GENDER_SHARE, c("gender"), sentinel, no_amount, customer),
+            *[
+                _entry(cond, key, *values)
+                for key, (cond, *values) in sources.items()
+                if key in metrics or (key == TOTAL_REVENUE and amounts)
+            ]
         )
     )
     exploded = norm.select(
@@ -102,18 +122,13 @@ def partial_metrics(norm: DataFrame, flag_oversized: bool = False) -> DataFrame:
 
     key = c("metric_key")
     # The amounts group is emitted as revenue, average order value and revenue trend.
-    key_out = F.explode(
-        F.when(
-            key == TOTAL_REVENUE,
-            F.array(F.lit(TOTAL_REVENUE), F.lit(AVG_ORDER_VALUE), F.lit(MONTHLY_REVENUE_TREND)),
-        ).otherwise(F.array(key))
-    )
+    key_out = F.explode(F.when(key == TOTAL_REVENUE, F.array(*map(F.lit, amounts))).otherwise(F.array(key)))
     with_keys = groups.select("*", key_out.alias("out_key"))
     k = c("out_key")
     customers_or_rows = F.when(c("has_customer_mapping"), c("distinct_keys")).otherwise(c("rows"))
     rounded = F.round("amount_sum", 4).try_cast(VALUE_TYPE) if flag_oversized else to_value(c("amount_sum"))
     oversized = [(c("amount_sum").isNotNull() & rounded.isNull()).alias("oversized")] if flag_oversized else []
-    sum_value = F.when(k.isin(TOTAL_REVENUE, AVG_ORDER_VALUE, MONTHLY_REVENUE_TREND), rounded)
+    sum_value = F.when(k.isin(*AMOUNT_METRICS), rounded)
     count_value = (
         F.when(k == AVG_ORDER_VALUE, c("amount_count"))
         .when(k == TOTAL_ORDERS, c("distinct_keys"))

@@ -18,10 +18,26 @@ from tessera.operators import partials as partials_op
 from tessera.operators import reads
 from tessera.operators.mapping import mapping_lookup as lookup_op
 from tessera.functions.numeric import to_value
-from tessera.schema import ACTIVE_STATUSES, FINAL_COLUMNS, SUCCEEDED
+from tessera.schema import (
+    ACTIVE_STATUSES,
+    AGE_DISTRIBUTION,
+    AVG_ORDER_VALUE,
+    FINAL_COLUMNS,
+    GENDER_SHARE,
+    MONTHLY_REVENUE_TREND,
+    PENDING_ORDERS,
+    PRODUCT_CATEGORY_SALES,
+    REGION_DISTRIBUTION,
+    SUCCEEDED,
+    TOTAL_CUSTOMERS,
+    TOTAL_ORDERS,
+    TOTAL_REVENUE,
+)
 from tessera.session import new_state_dir
 from tessera.sources.tables import Tables
 
+KPI_METRICS = (TOTAL_REVENUE, TOTAL_CUSTOMERS, TOTAL_ORDERS, AVG_ORDER_VALUE, PENDING_ORDERS)
+
 
 def _norm(t: Tables, legacy: bool = False, statuses=ACTIVE_STATUSES) -> DataFrame:
     return norm_op.normalize_with_flags(
@@ -33,8 +49,10 @@ def _partials(t: Tables, statuses=ACTIVE_STATUSES) -> DataFrame:
     return partials_op.partial_metrics(_norm(t, statuses=statuses))
 
 
-def _finals(t: Tables) -> DataFrame:
-    return finals_op.final_metrics(_partials(t))
+def _finals(t: Tables, *metrics: int) -> DataFrame:
+    """Final rows of the given metrics, or of all."""
+    wanted = metrics or partials_op.STAGE_ONE_METRICS
+    return finals_op.final_metrics(partials_op.partial_metrics(_norm(t), metrics=wanted))
 
 
 def mapping_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +133,7 @@ def final_metrics_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard KPI row per owned dataset."""
     t = Tables(spark, folder)
-    return reads.kpi_summary(_finals(t), t.datasets)
+    return reads.kpi_summary(_finals(t, *KPI_METRICS), t.datasets)
 
 
 def kpi_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,37 +150,37 @@ def monthly_revenue_trend(
 ) -> DataFrame:
     """Monthly revenue points of the last ``months`` months per owned dataset."""
     t = Tables(spark, folder)
-    return reads.monthly_revenue_trend(_finals(t), t.datasets, months, as_of)
+    return reads.monthly_revenue_trend(_finals(t, MONTHLY_REVENUE_TREND), t.datasets, months, as_of)
 
 
 def region_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reads.region_distribution(_finals(t), t.datasets)
+    return reads.region_distribution(_finals(t, REGION_DISTRIBUTION), t.datasets)
 
 
 def region_percent(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reads.region_percent(_finals(t), t.datasets)
+    return reads.region_percent(_finals(t, REGION_DISTRIBUTION), t.datasets)
 
 
 def product_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reads.product_category_sales(_finals(t), t.datasets)
+    return reads.product_category_sales(_finals(t, PRODUCT_CATEGORY_SALES), t.datasets)
 
 
 def age_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reads.age_distribution(_finals(t), t.datasets)
+    return reads.age_distribution(_finals(t, AGE_DISTRIBUTION), t.datasets)
 
 
 def gender_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reads.gender_distribution(_finals(t), t.datasets)
+    return reads.gender_distribution(_finals(t, GENDER_SHARE), t.datasets)
 
 
 def gender_pivot(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reads.gender_pivot(_finals(t), t.datasets)
+    return reads.gender_pivot(_finals(t, GENDER_SHARE), t.datasets)
 
 
 def all_metrics_rows(

@@ -147,3 +147,10 @@ def test_dashboard_regions_order_by_percent_then_name(spark):
     )
     doc = reads.dashboard_document(finals, tables.datasets(spark, [(1, 5)])).collect()[0]
     assert [(r.bucket, r.percent) for r in doc.regions] == [("Alpha", 33), ("Mid", 33), ("Zeta", 33)]
+
+
+@pytest.mark.parametrize("metric", partials_op.STAGE_ONE_METRICS)
+def test_one_metric_alone_has_the_rows_it_has_among_all(example, metric):
+    alone = finals_op.final_metrics(partials_op.partial_metrics(example["norm"], metrics=(metric,))).collect()
+    among_all = example["finals"].filter(f"metric_key = {metric}").collect()
+    assert alone and sorted(alone, key=repr) == sorted(among_all, key=repr)
