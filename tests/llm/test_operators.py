@@ -115,6 +115,15 @@ def test_packing_round_trip(docs, empty, tmp_path):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_words_forgotten_and_looked_up_again_have_the_same_tokens(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
+    ids = packing.WordIds(packing.tokenizer_file())
+    texts = ["The cat, the Dog.", "", "naïve café 12.5 the", "a\nb  c the cat,", "The cat, the Dog."]
+    for text in texts * 2:
+        expected = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == expected
+
+
 def test_mixing_meets_its_targets(docs, empty):
     rows = mixing.word_spans(docs, block_words=16).collect()
     assert len(rows) == docs.count()
