@@ -1,10 +1,10 @@
 """Near duplicates: Jaccard similarity of five-word shingles, found by a MinHash LSH forest.
 
-Each text has a MinHash value sequence for each of several trees. In a tree, sorting the sequences
-puts texts with the longest common prefixes side by side, as neighbouring leaves of a prefix trie.
-Neighbours become candidates while their common prefix is long enough; how short it may be follows
-from the wanted recall. The shingles of each candidate pair are then compared exactly. Texts that
-verified links connect form a class; equal texts are one node, so copies add no pairs.
+Each text has a MinHash value sequence for each of several trees. Texts whose sequences in some tree
+share a prefix are candidates; how short it may be follows from the wanted recall. The shingles of all
+candidates are compared exactly: those of few texts pair by pair, those of large families block by
+block, where only counts and connections leave a task and not every pair. Texts that verified links
+connect form a class; equal texts are one node, so copies add no pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ SIMILARITY = 0.8
 TREES = 20
 DEPTH = 8
 RECALL = 0.995
-NEIGHBOURS = 4
+MOST_PAIRED = 16  # texts with a common prefix that are compared pair by pair
+BLOCK_TEXTS = 256
+BLOCK_SHINGLES = 1_000_000
+COLUMNS = 4096
 SEED = 11
 KNOWN_WORDS = 150_000
 
@@ -89,61 +92,136 @@ def text_digest():
     return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
 
 
-def candidate_pairs(signed: DataFrame, trees: int = TREES, depth: int = DEPTH, prefix: int | None = None) -> DataFrame:
-    """Pairs of digests whose leaves are near each other in some tree and share a prefix.
+def candidates(signed: DataFrame, trees: int = TREES, depth: int = DEPTH, prefix: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """All pairs of different texts that share a prefix in some tree.
 
-    The leaves of all trees are sorted together and dealt by range, so a large family of alike
-    texts is spread over tasks. Leaves at the edge of a task's range are compared afterwards.
+    Returns pairs (a, b) of digests, and families (digest, family): texts that large groups with a
+    common prefix connect. Every two texts of a family are candidates and not among the pairs.
     """
     prefix = 4 * (prefix or shortest_prefix(trees=trees, depth=depth))
-    leaf = f"substring(signature, tree * {4 * depth} + 1, {4 * depth})"
+    leaf = f"xxhash64(tree, substring(signature, tree * {4 * depth} + 1, {prefix}))"
     leaves = (
         signed.filter("signature is not null")
         .groupBy("digest")
         .agg(F.first("signature").alias("signature"))
         .select("digest", "signature", F.explode(F.expr(f"sequence(0, {trees - 1})")).alias("tree"))
-        .select("tree", F.expr(leaf).alias("leaf"), "digest")
+        .select("digest", F.expr(leaf).alias("leaf"))
     )
+    leaves = working_table(leaves, "leaves")
+    groups = leaves.groupBy("leaf").agg(F.count("*").alias("size"), F.min("digest").alias("least")).filter("size > 1")
+    shared = working_table(leaves.join(groups, "leaf"), "leaves-shared")
+
+    large = shared.filter(F.col("size") > MOST_PAIRED).select(F.col("digest").alias("a"), F.col("least").alias("b"))
+    joined = connect(large.filter("a <> b"))
+    families = working_table(
+        joined.select("node", "root").unionByName(joined.select(F.col("root").alias("node"), "root").distinct()).toDF("digest", "family"),
+        "families",
+    )
+    pairs = (
+        shared.filter(F.col("size") <= MOST_PAIRED)
+        .groupBy("leaf")
+        .agg(F.sort_array(F.collect_list("digest")).alias("own"))
+        .select(F.explode(F.expr("flatten(transform(own, (a, i) -> transform(slice(own, i + 2, size(own)), b -> struct(a, b))))")).alias("pair"))
+        .select(F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
+        .distinct()
+    )
+    pairs = pairs.join(families.toDF("a", "family_a"), "a", "left").join(families.toDF("b", "family_b"), "b", "left")
+    return pairs.filter("family_a is null or family_b is null or family_a <> family_b").select("a", "b"), families
+
+
+def common_shingles(texts: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``rows`` has in common with each of ``columns``."""
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    _, number, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    shared = count > 1
+    place = (np.cumsum(shared) - 1)[number]
+    at = np.flatnonzero(shared[number])
+    at = at[np.argsort(place[at], kind="stable")]
+    text, place = text[at], place[at]
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        start, end = np.searchsorted(place, [first, first + COLUMNS])
+        held = np.zeros((len(texts), COLUMNS), np.float32)
+        held[text[start:end], place[start:end] - first] = 1
+        common += held[rows] @ held[columns].T
+    return common
+
+
+def connected(alike: np.ndarray) -> np.ndarray:
+    """The first member of each text's component, by a symmetric matrix of links."""
+    root = np.full(len(alike), -1)
+    for i in range(len(alike)):
+        edge = np.array([i]) if root[i] < 0 else np.array([], int)
+        root[edge] = i
+        while len(edge):
+            edge = np.flatnonzero(alike[edge].any(0) & (root < 0))
+            root[edge] = i
+    return root
+
+
+def family_links(docs: DataFrame, families: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Compare every two texts of each family: digest, a root that links connect it with, and links.
+
+    A family is dealt into blocks, and every two blocks meet in a group of their own, so its texts
+    are spread over tasks. A text comes once for each block in which it has links.
+    """
 
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: list[tuple[int, bytes, bytes]] = []
-        edge: list[tuple[int, bytes, bytes]] = []
-        for batch in batches:
-            found = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("tree", "leaf", "digest"))):
-                for other in before:
-                    if other[0] == row[0] and other[1][:prefix] == row[1][:prefix]:
-                        found.append((*sorted((other[2], row[2])), None, None))
-                before = [*before[-NEIGHBOURS + 1 :], row]
-                if len(edge) < NEIGHBOURS:
-                    edge.append(row)
-            yield _pairs(found)
-        yield _pairs([(digest, None, tree, leaf) for tree, leaf, digest in dict.fromkeys([*edge, *before])])
-
-    schema = "a binary, b binary, tree int, leaf binary"
-    order = ["tree", "leaf", "digest"]
-    found = working_table(leaves.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pair_up, schema), "leaves")
-    edges = found.filter("b is null").select("tree", "leaf", F.col("a").alias("digest")).coalesce(1).sortWithinPartitions(*order)
-    return found.unionByName(edges.mapInArrow(pair_up, schema)).filter("b is not null").select("a", "b").distinct()
-
-
-def _pairs(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"a": pa.binary(), "b": pa.binary(), "tree": pa.int32(), "leaf": pa.binary()}
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
-
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for part in slices(batches):
+            own = [shingles(t, known) for t in part.column("text").to_pylist()]
+            columns = [part.column("digest"), part.column("family"), pa.array(map(len, own), pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "family", "n", "shingles"])
 
-def verify(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) of text digests whose texts' shingles are at least this similar."""
-    wanted = working_table(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "near-wanted")
     texts = working_table(
+        different_texts(docs, families.select("digest")).join(families, "digest").mapInArrow(cut, "digest binary, family binary, n bigint, shingles binary"),
+        "family-texts",
+    )
+    blocks = texts.groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    met = (
+        texts.join(blocks, "family")
+        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "digest", "shingles")
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        block, digests = group.column("block").to_numpy(), group.column("digest").to_pylist()
+        own = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+        rows, columns = np.flatnonzero(block == group.column("one")[0].as_py()), np.flatnonzero(block == group.column("two")[0].as_py())
+        size, common = np.array([len(x) for x in own]), common_shingles(own, rows, columns)
+        alike = np.zeros((len(own), len(own)), bool)
+        alike[np.ix_(rows, columns)] = common >= similarity * (size[rows][:, None] + size[columns] - common)
+        alike |= alike.T
+        np.fill_diagonal(alike, False)
+        links = alike.sum(1)
+        found = [(digests[i], digests[r], n) for i, (r, n) in enumerate(zip(connected(alike).tolist(), links.tolist())) if n]
+        kinds = {"digest": pa.binary(), "root": pa.binary(), "links": pa.int64()}
+        return pa.table({c: pa.array([x[i] for x in found], k) for i, (c, k) in enumerate(kinds.items())})
+
+    groups = ["family", "one", "two"]
+    # a fixed number of partitions: the groups are small in bytes but take long
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return met.repartition(tasks, *groups).groupBy(*groups).applyInArrow(compare, "digest binary, root binary, links bigint")
+
+
+def different_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """digest and text of each different text of ``docs`` whose digest is in ``wanted``."""
+    return (
         marked(docs.select(text_digest().alias("digest"), "text"), wanted, "digest")
         .filter("_marked")
         .join(wanted, "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.first("text").alias("text")),
-        "near-texts",
+        .agg(F.first("text").alias("text"))
     )
+
+
+def verify(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) of text digests whose texts' shingles are at least this similar."""
+    wanted = working_table(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "near-wanted")
+    texts = working_table(different_texts(docs, wanted), "near-texts")
     both = pairs.join(texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -189,14 +267,18 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of near duplicates of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, class_id (the smallest doc_id of the class; null if it has none), class_size
-    (rows) and links (other texts of the class found to be similar to this one). Equal texts share
+    (rows) and links (different texts found to be similar to this one). Equal texts share
     a class, also empty ones; a text without words is similar to no other. A null text counts as
     empty. Other columns of ``docs`` are ignored.
     """
     signed = working_table(signatures(docs), "signatures")
-    links = working_table(verify(docs, working_table(candidate_pairs(signed), "pairs"), similarity), "near-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(F.count("*").alias("links"))
-    roots = connect(links).withColumnRenamed("node", "digest")
+    pairs, families = candidates(signed)
+    links = working_table(verify(docs, working_table(pairs, "pairs"), similarity), "near-links")
+    within = working_table(family_links(docs, families, similarity), "family-links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("digest"), F.lit(1).cast("long").alias("links"))
+    degree = ends.unionByName(within.select("digest", "links")).groupBy("digest").agg(F.sum("links").alias("links"))
+    joined = links.unionByName(within.filter("digest <> root").select(F.col("digest").alias("a"), F.col("root").alias("b")))
+    roots = connect(joined).withColumnRenamed("node", "digest")
     texts = (
         signed.groupBy("digest")
         .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))

@@ -90,6 +90,31 @@ def test_near_copies_match_all_pairs(docs, texts, empty):
     assert near_dedup.drop_near_copies(empty).count() == 0
 
 
+def test_near_copies_in_a_large_family(spark):
+    # Texts made up from one template; most pairs are about as alike as the limit asks.
+    template, rng = prose(5, 300).split(), np.random.default_rng(3)
+    texts = {}
+    for i in range(400):
+        own = list(template)
+        for at in rng.choice(300, 3, replace=False):
+            own[at] = f"filled{i}x{at}"
+        texts[i] = own
+    table = spark.createDataFrame([(i, " ".join(own)) for i, own in texts.items()], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in near_dedup.near_classes(table).collect()}
+    runs = {i: {tuple(own[k : k + 5]) for k in range(296)} for i, own in texts.items()}
+    links, root = Counter(), {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]):
+                links[i] += 1
+                links[j] += 1
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = {k: new if r == old else r for k, r in root.items()} if old != new else root
+    assert sum(links.values()) > 20_000
+    assert {i: found[i].links for i in texts} == {i: links[i] for i in texts}
+    assert {i: found[i].class_id for i in texts} == root
+
+
 def test_packing_round_trip(docs, empty, tmp_path):
     path = packing.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
