@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tessera.llm.chains import Chains, backward, forward
 from tessera.llm.common import fold, read_documents, slices, working_table
 
-STATES = 5
-TURNS = 3
+STATES = 6
+TURNS = 4
 OWN_CLASSES = 2000  # the most frequent words
 ENDINGS = 500
 FREQUENT_WORDS = 150_000  # looked up where the text is read; all others by a join

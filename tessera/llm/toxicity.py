@@ -29,7 +29,7 @@ SAMPLE_CHARS = 20_000
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 LEAST_EVIDENCE = 20.0  # likelihood-ratio statistic
 LEAST_LIFT = 10.0  # times as frequent in toxic documents
-TURNS = 30
+TURNS = 40
 RIDGE = 0.05
 KNOWN_WORDS = 150_000
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (
@@ -231,3 +232,12 @@ def test_likelihoods(docs, empty):
         assert math.isclose(rows[i].base_score, sum(math.log10(counts[w] + 0.5) - total for w in own), rel_tol=1e-9)
         assert rows[i].score < 0
     assert language_model.score_texts(empty).count() == 0
+
+
+def test_likelihood_model_is_fully_trained(docs):
+    texts = docs.select("doc_id", "text").withColumn("training", F.lit(True))
+    vocabulary = language_model.summarize(language_model.count_words(texts))
+    encoded = language_model.encode(texts, vocabulary).cache()
+    model, expected = language_model.train(encoded, vocabulary), language_model.train(encoded, vocabulary, 6, 4)
+    assert model.emission.shape == expected.emission.shape and np.allclose(model.emission, expected.emission)
+    assert toxicity.TURNS == 40
