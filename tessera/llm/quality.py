@@ -20,7 +20,6 @@ from tessera.llm.common import read_documents, slices, working_table
 
 WINDOW = 5
 MOST_DOCUMENTS = 30  # of a host that may share a line
-MOST_LINE_WORDS = 40  # longer lines are passages, not boilerplate
 LEAST_WORDS = 10
 LEAST_SHARE = 0.2  # of the words that must be left
 MOST_REPEATED = 20  # per cent of the words
@@ -107,14 +106,13 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def shared_lines(statistics: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
-    """Lines of up to 40 words that more than ``most`` different documents of a host hold.
+    """Lines of any length that more than ``most`` different documents of a host hold.
 
     Copies of a text count as one document, so a text is not rejected for having been copied.
     """
     lines = statistics.select("host", "content", F.explode("lines").alias("line"))
     return (
-        lines.filter(F.col("line.words") <= MOST_LINE_WORDS)
-        .select("host", F.col("line.hash").alias("hash"), "content")
+        lines.select("host", F.col("line.hash").alias("hash"), "content")
         .distinct()
         .groupBy("host", "hash")
         .count()

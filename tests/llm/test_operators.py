@@ -193,6 +193,15 @@ def test_quality_counts(docs, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_long_shared_lines_are_removed(spark):
+    # A licence paragraph made up for the test.
+    licence = prose(1007, 60)
+    rows = [(i, f"{prose(i, 80)}\n{licence}", "h") for i in range(40)] + [(99, f"{licence}\n{prose(99, 5)}", "h")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    verdict = {r.doc_id: (r.kept, r.n_left) for r in quality.judge(table).collect()}
+    assert verdict == {i: (True, 80) for i in range(40)} | {99: (False, 5)}
+
+
 def test_personal_data(spark, empty):
     # Made-up addresses and numbers for the test.
     text = "x😀 a.b@c.d_e@f.g tel +1 (459) 555-7415, ip 10.0.0.256 10.0.0.25 card 4406265717522066."
