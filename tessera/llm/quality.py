@@ -59,14 +59,15 @@ def line_hash(words: list[bytes]) -> int:
 
 
 def _line_facts(text: str) -> tuple[int, list[dict]]:
-    """Lines equal to an earlier one, and the distinct normalised lines with their word counts."""
+    """Lines equal to an earlier one, and the distinct normalised lines with the words of all their occurrences."""
     seen, again, hashes = set(), 0, {}
     for line in text.split("\n"):
         words = line.encode("utf-8", "replace").split()
         if words:
             again += line in seen
             seen.add(line)
-            hashes[line_hash(words)] = len(words)
+            key = line_hash(words)
+            hashes[key] = hashes.get(key, 0) + len(words)
     return again, [{"hash": h, "words": n} for h, n in hashes.items()]
 
 

@@ -202,6 +202,15 @@ def test_long_shared_lines_are_removed(spark):
     assert verdict == {i: (True, 80) for i in range(40)} | {99: (False, 5)}
 
 
+def test_every_occurrence_of_a_shared_line_is_removed(spark):
+    menu = "home news shop contact"
+    rows = [(i, f"{prose(i, 30)}\n{menu}", "h") for i in range(40)]
+    rows.append((99, "\n".join(f"{menu}\n{word}" for word in prose(99, 6).split()), "h"))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = quality.judge(table).filter("doc_id = 99").first()
+    assert (found.base_failed, found.n_left, found.kept) == (False, 6, False)
+
+
 def test_personal_data(spark, empty):
     # Made-up addresses and numbers for the test.
     text = "x😀 a.b@c.d_e@f.g tel +1 (459) 555-7415, ip 10.0.0.256 10.0.0.25 card 4406265717522066."
