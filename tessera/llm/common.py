@@ -40,6 +40,11 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` written with ``_row``, a number of each row that stays the same however often it is read."""
+    return working_table(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def running_total(
     df: DataFrame, within: list[str], order: list[str], amount: Column, name: str, ties: tuple[str, ...] = ()
 ) -> DataFrame:

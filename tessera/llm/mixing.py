@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import WORD, read_documents, running_total, slices, working_table
+from tessera.llm.common import WORD, numbered, read_documents, running_total, slices, working_table
 
 BLOCK_WORDS = 1024
 OUTPUT_SHARDS = 16
@@ -141,10 +141,15 @@ def word_spans(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OU
     exclusive. A null text has no words; a null source is a source of its own. Rows that share
     doc_id are separate documents.
     """
-    spark = docs.sparkSession
+    return _row_spans(docs.withColumn("_row", F.monotonically_increasing_id()), block_words, shards, seed).drop("row")
+
+
+def _row_spans(rows: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = SEED) -> DataFrame:
+    """:func:`word_spans` of rows numbered by ``_row``, with that number as ``row``."""
+    spark = rows.sparkSession
     sized = working_table(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
+        rows.select(
+            F.col("_row").alias("row"),
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -179,26 +184,26 @@ def word_spans(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OU
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
-    return placed.join(spans, "row", "left").select("doc_id", "size", "source", "source_size", "target", "spans")
+    return placed.join(spans, "row", "left").select("row", "doc_id", "size", "source", "source_size", "target", "spans")
 
 
 def take_words(docs: DataFrame) -> DataFrame:
     """The mix itself: ``docs`` with the words taken as text, once for each time they are taken.
 
     All columns stay; n_chars, where there is one, follows the new text. Documents that the mix
-    leaves out go. The text between the first and the last word of a span is unchanged.
+    leaves out go. The text between the first and the last word of a span is unchanged. Rows that
+    share doc_id, or have none, are separate documents.
     """
-    spans = word_spans(docs).filter("spans is not null").select(F.col("doc_id").alias("_id"), "spans").dropDuplicates(["_id"])
-    turns = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_id"])).drop("_id").withColumn(
-        "_turn", F.explode(F.array_distinct(F.col("spans.turn")))
-    )
+    rows = numbered(docs, "mix-rows")
+    spans = _row_spans(rows).filter("spans is not null").select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+    turns = rows.join(spans, "_row").withColumn("_turn", F.explode(F.array_distinct(F.col("_spans.turn"))))
     word = re.compile(WORD)
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = []
-            for text, spans, turn in zip(*(part.column(c).to_pylist() for c in ("text", "spans", "_turn"))):
+            for text, spans, turn in zip(*(part.column(c).to_pylist() for c in ("text", "_spans", "_turn"))):
                 own = sorted((s["start"], s["end"]) for s in spans if s["turn"] == turn)
                 starts = [m.start() for m in word.finditer(text)]
                 starts[0], ends = 0, [*starts, len(text)]

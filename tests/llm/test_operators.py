@@ -169,6 +169,17 @@ def test_mixing_meets_its_targets(docs, empty):
     assert (mixing.permute(mixing.permute(np.arange(77), 77, 9), 77, 9, back=True) == np.arange(77)).all()
 
 
+def test_mixing_keeps_rows_with_the_same_or_no_id_apart(spark):
+    texts = [(None, prose(1, 30)), (None, prose(2, 900)), (None, None), (7, prose(3, 2000)), (7, prose(4, 10)), (8, prose(5, 50))]
+    table = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id bigint, text string, source string")
+    taken = Counter(w for r in mixing.take_words(table).collect() for w in WORD.findall(r.text))
+    spans = mixing.word_spans(table).collect()
+    assert sum(taken.values()) == sum(s.end - s.start for r in spans for s in r.spans or [])
+    # the target is one and a half times the source: every word once, and half of them again
+    held = Counter(w for _, t in texts for w in (t or "").split())
+    assert all(held[w] <= taken[w] <= 2 * held[w] for w in held) and taken.keys() == held.keys()
+
+
 def test_languages(spark, docs, empty):
     rows = [(i, prose(i, 40, "k" if i % 2 else "ü"), "kk" if i % 2 else "uu") for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
