@@ -104,10 +104,10 @@ def marked(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     )
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is among the one column of ``ids``."""
-    told = marked(docs, ids, "doc_id")
-    exact = told.filter("_marked").join(ids, F.col("doc_id") == F.col(ids.columns[0]), "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``column`` is among the one column of ``ids``."""
+    told = marked(docs, ids, column)
+    exact = told.filter("_marked").join(ids, F.col(column) == F.col(ids.columns[0]), "left_anti")
     return told.filter("not _marked").unionByName(exact).drop("_marked")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import marked, number_rows, read_documents, without_ids, working_table
+from tessera.llm.common import number_rows, numbered, read_documents, without_ids, working_table
 
 BLOCK_BYTES = 8192
 
@@ -68,8 +68,13 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     text_sha256. Of rows that share the largest doc_id, or of rows without any, one is kept.
     Other columns of ``docs`` are ignored.
     """
-    body = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", lower_ascii(F.col("text")).cast("binary").alias("body")
+    return _row_copies(docs.withColumn("_row", F.monotonically_increasing_id()), block_bytes).drop("row")
+
+
+def _row_copies(numbered_docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """:func:`find_copies` of rows numbered by ``_row``, with that number as ``row``."""
+    body = numbered_docs.select(
+        F.col("_row").alias("row"), "doc_id", lower_ascii(F.col("text")).cast("binary").alias("body")
     )
     cut = F.expr(
         f"transform(sequence(0, greatest(octet_length(body) - 1, 0) div {block_bytes}),"
@@ -83,6 +88,7 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         names.withColumn("_copy", F.row_number().over(alike))
         .join(groups, ["length", "name"])
         .select(
+            "row",
             "doc_id",
             "keep_id",
             "group_size",
@@ -95,19 +101,11 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
-    A row is dropped by its doc_id; rows without one stay.
+    Rows are told apart by a number of their own, so they may share doc_id or have none.
     """
-    found = working_table(find_copies(docs), "copies")
-    dropped = found.filter(F.col("doc_id") != F.col("keep_id")).select(F.col("doc_id").alias("_id"))
-    repeated = (
-        found.filter((F.col("doc_id") == F.col("keep_id")) & ~F.col("kept"))
-        .select(F.col("doc_id").alias("_id"))
-        .distinct()
-    )
-    once = without_ids(docs, dropped.unionByName(repeated))
-    again = marked(docs, repeated, "doc_id").filter("_marked").drop("_marked")
-    again = again.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
+    rows = numbered(docs, "copies-rows")
+    dropped = working_table(_row_copies(rows).filter(~F.col("kept")).select(F.col("row").alias("_dropped")), "copies")
+    return without_ids(rows, dropped, "_row").drop("_row")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

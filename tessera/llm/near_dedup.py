@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import marked, read_documents, slices, without_ids, working_table
+from tessera.llm.common import marked, numbered, read_documents, slices, without_ids, working_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -64,7 +64,7 @@ def shingles(text: str | None, known: WordHashes) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """doc_id, digest of the text and, for texts with words, its MinHash values as big-endian bytes."""
+    """_row, doc_id, digest of the text and, for texts with words, its MinHash values as big-endian bytes."""
     rng = np.random.default_rng(SEED)
     factor = rng.integers(0, 1 << 32, (trees * depth, 1), np.uint32) | np.uint32(1)
     shift = rng.integers(0, 1 << 32, (trees * depth, 1), np.uint32)
@@ -81,11 +81,11 @@ def signatures(docs: DataFrame, trees: int = TREES, depth: int = DEPTH) -> DataF
         for part in slices(batches):
             signed = pa.array([least(t, known) for t in part.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("digest"), signed], ["doc_id", "digest", "signature"]
+                [*(part.column(c) for c in ("_row", "doc_id", "digest")), signed], ["_row", "doc_id", "digest", "signature"]
             )
 
-    keyed = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
-    return keyed.mapInArrow(sign, "doc_id bigint, digest binary, signature binary")
+    keyed = docs.select("_row", F.col("doc_id").cast("long"), text_digest().alias("digest"), "text")
+    return keyed.mapInArrow(sign, "_row bigint, doc_id bigint, digest binary, signature binary")
 
 
 def text_digest():
@@ -271,6 +271,14 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     a class, also empty ones; a text without words is similar to no other. A null text counts as
     empty. Other columns of ``docs`` are ignored.
     """
+    return _row_classes(docs.withColumn("_row", F.monotonically_increasing_id()), similarity).drop("_row", "kept")
+
+
+def _row_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """:func:`near_classes` of rows numbered by ``_row``, with that number and whether the row stays.
+
+    One row of each class stays: the first of those with the smallest doc_id.
+    """
     signed = working_table(signatures(docs), "signatures")
     pairs, families = candidates(signed)
     links = working_table(verify(docs, working_table(pairs, "pairs"), similarity), "near-links")
@@ -281,24 +289,27 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     roots = connect(joined).withColumnRenamed("node", "digest")
     texts = (
         signed.groupBy("digest")
-        .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("least"), F.count("*").alias("copies"))
         .join(roots, "digest", "left")
         .join(degree, "digest", "left")
         .withColumn("root", F.coalesce("root", "digest"))
     )
     texts = working_table(texts, "near-texts")
-    classes = texts.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
-    known = texts.join(classes, "root").select("digest", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "digest").join(known, "digest").select("doc_id", "class_id", "class_size", "links")
+    classes = texts.groupBy("root").agg(F.min("least").alias("first"), F.sum("copies").alias("class_size"))
+    known = texts.join(classes, "root").select("digest", "first", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
+    return signed.select("_row", "doc_id", "digest").join(known, "digest").select(
+        "_row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "links", (F.col("_row") == F.col("first._row")).alias("kept")
+    )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, all columns unchanged.
+    """``docs`` with one row of each class of near duplicates, all columns unchanged.
 
-    Rows without doc_id stay, as do repeated rows of the document that stays.
+    Rows are told apart by a number of their own, so they may share doc_id or have none.
     """
-    dropped = near_classes(docs).filter(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("_id"))
-    return without_ids(docs, working_table(dropped, "near-dropped"))
+    rows = numbered(docs, "near-rows")
+    dropped = working_table(_row_classes(rows).filter(~F.col("kept")).select(F.col("_row").alias("_dropped")), "near-dropped")
+    return without_ids(rows, dropped, "_row").drop("_row")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

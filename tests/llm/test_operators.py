@@ -75,6 +75,15 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.drop_copies(empty).count() == 0
 
 
+def test_copies_are_dropped_by_row(spark):
+    one, two, three = prose(1, 40), prose(2, 40), prose(3, 40)
+    rows = [(None, one), (None, one), (7, two), (7, three), (9, two), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    order = lambda left: sorted(map(tuple, left.collect()), key=str)
+    assert order(exact_dedup.drop_copies(table)) == sorted([(None, one), (7, three), (9, two), (None, None)], key=str)
+    assert order(near_dedup.drop_near_copies(table)) == sorted([(None, one), (7, two), (7, three), (None, None)], key=str)
+
+
 def test_near_copies_match_all_pairs(docs, texts, empty):
     found = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs).collect() if r.doc_id is not None}
 
