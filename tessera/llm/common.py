@@ -40,6 +40,14 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed_table(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
+    """Like :func:`working_table`, with the rows kept by ``column``: grouping by it needs no shuffle."""
+    path = new_state_dir(df.sparkSession, name)
+    table = f"{name}_{path[-12:]}"
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` written with ``_row``, a number of each row that stays the same however often it is read."""
     return working_table(docs.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -2,11 +2,14 @@
 
 The tokenizer never joins characters across the start of a run of white space, so a text is a
 list of words (each with the white space before it) that are encoded apart. Texts are taken in
-blocks of a few megabytes. A block numbers its own words, and each text becomes the list of its
-words' numbers. The words of all blocks meet in one table of distinct words, which are encoded
-once and joined back to the blocks by word; in each block the ids then take the places of the
+blocks of some megabytes. A block numbers its own words, and each text becomes the list of its
+words' numbers. All blocks deal out their words by hash, so equal words meet in one task, which
+encodes each once and sends its ids back to the blocks. There the ids take the places of the
 numbers. Decoding looks up the piece of each id.
 
+Lists travel packed, many words in a row, because half of the distinct words of a text corpus occur
+only once. No word has more than one entry in a block, so no task gets much more than the others.
+
 A null text counts as empty and has no ids. Rows are kept apart, also with equal or no doc_id.
 Texts may be of any length: a very long one has a block of its own. The tokenizer's special token
 in a text gets its own id, as the tokenizer does by default. An empty table gives an empty result.
@@ -18,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,10 +31,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_documents, slices, working_table
+from tessera.llm.common import bucketed_table, read_documents, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 32_000_000
 
 # A word with the ASCII white space before it. Where it ends in any other white space or an invisible
 # character, what follows belongs to it too, because the tokenizer may take both as one run.
@@ -39,7 +43,8 @@ SPACED_WORD = re.compile(
     rf"[\t-\r ]*[^\t-\r ]+(?:(?<=[{OTHER_SPACE}])[\t-\r ]+[^\t-\r ]*)*|[\t-\r ]+"
 )
 
-NUMBERED = "block bigint, doc_id bigint, first int, new_words array<string>, places binary"
+# A row has either a text, as the packed numbers of its ``size`` words, or some words of a block.
+NUMBERED = "block bigint, doc_id bigint, size int, places binary, share int, words binary"
 ENCODED = "doc_id bigint, ids binary"
 DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -52,24 +57,52 @@ class Numbers(dict):
         return number
 
 
-def number_words(docs: DataFrame) -> DataFrame:
-    """Each text as the numbers of its words in its block, with the words that no text before it had."""
+def pack(**columns: pa.Array) -> bytes:
+    """Columns as compressed bytes, for :func:`unpack`."""
+    batch = pa.record_batch(columns)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
+def number_words(docs: DataFrame, shares: int) -> DataFrame:
+    """Each text as the numbers of its words in its block, and the words of each block in ``shares`` lists."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for part in slices(batches, size=BLOCK_BYTES):
-            numbers = Numbers()
-            firsts, places = [], []
-            for text in part.column("text"):
-                firsts.append(len(numbers))
-                words = SPACED_WORD.findall(text.as_py() or "")
-                places.append(np.fromiter(map(numbers.__getitem__, words), "<i4", len(words)).tobytes())
-            new_words = pa.ListArray.from_arrays(pa.array([*firsts, len(numbers)], pa.int32()), pa.array(numbers, pa.string()))
-            columns = [pa.array([block] * len(firsts), pa.int64()), part.column("doc_id"), pa.array(firsts, pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, new_words, pa.array(places, pa.binary())], ["block", "doc_id", "first", "new_words", "places"]
-            )
-            block += 1
+        numbers, seen = Numbers(), 0
+        for part in slices(batches):
+            rows = []
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                words = SPACED_WORD.findall(text or "")
+                places = np.fromiter(map(numbers.__getitem__, words), "<i4", len(words))
+                rows.append((block, doc_id, len(words), pa.compress(places, "zstd", asbytes=True), None, None))
+                seen += len(text or "")
+            yield as_batch(rows)
+            if seen > BLOCK_BYTES:
+                yield from word_lists(block, numbers)
+                block, numbers, seen = block + 1, Numbers(), 0
+        yield from word_lists(block, numbers)
+
+    def word_lists(block: int, numbers: Numbers) -> Iterator[pa.RecordBatch]:
+        words = pa.array(numbers, pa.string())
+        share = np.fromiter((zlib.crc32(w.encode()) % shares for w in numbers), np.int32, len(numbers))
+        order = np.argsort(share, kind="stable").astype(np.int32)
+        for own in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
+            if len(own):
+                # Numbers as steps from one to the next are small, and pack well.
+                packed = pack(step=pa.array(np.diff(own, prepend=np.int32(0))), word=words.take(pa.array(own)))
+                yield as_batch([(block, None, None, None, int(share[own[0]]), packed)])
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
+        names = ["block", "doc_id", "size", "places", "share", "words"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(numbered, NUMBERED)
 
@@ -83,16 +116,30 @@ def tokenizer(path: str):
         return Tokenizer.from_str(file.read())
 
 
+class WordIds(dict):
+    """Ids of words as little-endian bytes; a word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer_path: str):
+        self.encode = tokenizer(tokenizer_path).encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = np.array(self.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
+        return ids
+
+
 def encode_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``ids``, little-endian 32-bit numbers, to a table with the one column ``word``."""
+    """The word lists of all blocks (block, words) with ids in place of words."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).encode
-        for part in slices(batches, "word"):
-            ids = [np.array(encode(w, add_special_tokens=False).ids, "<i4").tobytes() for w in part.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
+        known = WordIds(tokenizer_path)
+        for part in batches:
+            for block, packed in zip(part.column("block"), part.column("words")):
+                own = unpack(packed)
+                ids = pa.array(map(known.__getitem__, own.column("word").to_pylist()), pa.binary())
+                lists = [pa.array([block]), pa.array([pack(step=own.column("step"), ids=ids)])]
+                yield pa.RecordBatch.from_arrays(lists, ["of_block", "ids"])
 
-    return words.mapInArrow(encoded, "word string, ids binary")
+    return words.select("block", "words").mapInArrow(encoded, "of_block bigint, ids binary")
 
 
 def joined(values: pa.Array, places: np.ndarray) -> memoryview:
@@ -103,23 +150,24 @@ def joined(values: pa.Array, places: np.ndarray) -> memoryview:
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit numbers) of every row of ``docs`` (doc_id, text)."""
-    texts = working_table(number_words(docs), "numbered-words")
-    words = texts.select("block", "first", F.posexplode("new_words").alias("nth", "word")).select(
-        "block", (F.col("first") + F.col("nth")).alias("number"), "word"
-    )
-    # Few bytes, but slow to encode: the count keeps adaptive execution from giving them to few tasks.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = working_table(encode_words(words.select("word").distinct().repartition(tasks), tokenizer_path), "word-ids")
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Kept by block, so the texts need not be shuffled to meet their ids.
+    numbered = bucketed_table(number_words(docs, shares), "numbered_words", "block", shares)
+    lists = numbered.filter("share is not null").repartition(shares, "share")
 
     def fill_in(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("number").to_numpy())
-        by_number = words.column("ids").combine_chunks().cast(pa.large_binary()).take(pa.array(order))
-        ids = [joined(by_number, np.frombuffer(p.as_buffer(), "<i4")) for p in texts.column("places")]
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(ids, pa.binary())})
-
-    own = words.join(table, "word").select(F.col("block").alias("of_block"), "number", "ids")
-    numbered = texts.select("block", "doc_id", "places").groupBy("block")
-    return numbered.cogroup(own.groupBy("of_block")).applyInArrow(fill_in, ENCODED)
+        lists = [unpack(packed) for packed in words.column("ids")]
+        numbers = np.concatenate([np.cumsum(own.column("step")) for own in lists] or [np.zeros(0, np.int64)])
+        ids = pa.concat_arrays([own.column("ids").cast(pa.large_binary()) for own in lists] or [pa.array([], pa.large_binary())])
+        by_number = ids.take(pa.array(np.argsort(numbers)))
+        found = []
+        for size, packed in zip(texts.column("size").to_pylist(), texts.column("places")):
+            places = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), "<i4")
+            found.append(joined(by_number, places))
+        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(found, pa.binary())})
+
+    texts = numbered.filter("share is null").select("block", "doc_id", "size", "places").groupBy("block")
+    return texts.cogroup(encode_words(lists, tokenizer_path).groupBy("of_block")).applyInArrow(fill_in, ENCODED)
 
 
 @cache
