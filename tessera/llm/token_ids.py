@@ -18,12 +18,12 @@ Other columns of the table are not read, whatever their names.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bucketed_table, read_documents, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 12_000_000
 
 # A word with the ASCII white space before it. Where it ends in any other white space or an invisible
 # character, what follows belongs to it too, because the tokenizer may take both as one run.
@@ -45,8 +45,7 @@ SPACED_WORD = re.compile(
 
 # A row has either a text, as the packed numbers of its ``size`` words, or some words of a block.
 NUMBERED = "block bigint, doc_id bigint, size int, places binary, share int, words binary"
-ENCODED = "doc_id bigint, ids binary"
-DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+KINDS = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
 class Numbers(dict):
@@ -148,12 +147,13 @@ def joined(values: pa.Array, places: np.ndarray) -> memoryview:
     return memoryview(data or b"")[: np.frombuffer(offsets, np.int64)[len(places)]]
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian 32-bit numbers) of every row of ``docs`` (doc_id, text)."""
+def with_ids(docs: DataFrame, tokenizer_path: str, result: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
+    """``doc_id`` and ``result(ids)``, columns named in ``schema``, of every row of ``docs`` (doc_id, text)."""
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Kept by block, so the texts need not be shuffled to meet their ids.
     numbered = bucketed_table(number_words(docs, shares), "numbered_words", "block", shares)
     lists = numbered.filter("share is not null").repartition(shares, "share")
+    names = ["doc_id", *(field.split()[0] for field in schema.split(","))]
 
     def fill_in(texts: pa.Table, words: pa.Table) -> pa.Table:
         lists = [unpack(packed) for packed in words.column("ids")]
@@ -161,64 +161,66 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = pa.concat_arrays([own.column("ids").cast(pa.large_binary()) for own in lists] or [pa.array([], pa.large_binary())])
         by_number = ids.take(pa.array(np.argsort(numbers)))
         found = []
-        for size, packed in zip(texts.column("size").to_pylist(), texts.column("places")):
-            places = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), "<i4")
-            found.append(joined(by_number, places))
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(found, pa.binary())})
+        for doc_id, size, packed in zip(*(texts.column(c) for c in ("doc_id", "size", "places"))):
+            places = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size.as_py(), "zstd"), "<i4")
+            found.append((doc_id.as_py(), *result(np.frombuffer(joined(by_number, places), "<i4"))))
+        return pa.table(dict(zip(names, zip(*found))), pa.schema(list(zip(names, kinds))))
 
+    kinds = [pa.int64(), *(KINDS[field.split()[1]] for field in schema.split(","))]
     texts = numbered.filter("share is null").select("block", "doc_id", "size", "places").groupBy("block")
-    return texts.cogroup(encode_words(lists, tokenizer_path).groupBy("of_block")).applyInArrow(fill_in, ENCODED)
+    of_blocks = encode_words(lists, tokenizer_path).groupBy("of_block")
+    return texts.cogroup(of_blocks).applyInArrow(fill_in, f"doc_id bigint, {schema}")
 
 
-@cache
-def pieces(path: str) -> tuple[pa.Array, pa.Array]:
-    """For each id of the tokenizer, the bytes it stands for, and the id in decimal with a comma."""
-    own = tokenizer(path)
+def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian 32-bit numbers) of every row of ``docs`` (doc_id, text)."""
+    return with_ids(docs, tokenizer_path, lambda ids: (ids.tobytes(),), "ids binary")
+
+
+def pieces(tokenizer_path: str) -> pa.Array:
+    """The bytes that each id of the tokenizer stands for."""
+    own = tokenizer(tokenizer_path)
     # The tokenizer writes printable bytes as themselves, the others as characters from 256 on.
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    others = (b for b in range(256) if b not in printable)
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     special = own.get_added_tokens_decoder()
-    found = []
-    for i in range(own.get_vocab_size()):
-        piece = own.id_to_token(i) or ""
-        found.append(piece.encode() if i in special else bytes(byte_of[c] for c in piece))
-    return pa.array(found, pa.large_binary()), pa.array([b"%d," % i for i in range(len(found))], pa.large_binary())
+    names = [own.id_to_token(i) or "" for i in range(own.get_vocab_size())]
+    return pa.array(
+        [name.encode() if i in special else bytes(byte_of[c] for c in name) for i, name in enumerate(names)], pa.large_binary()
+    )
 
 
-def decode_ids(ids: np.ndarray, tokenizer_path: str) -> str:
-    """The text of some ids; bytes that are no text become U+FFFD."""
-    return str(joined(pieces(tokenizer_path)[0], ids), "utf-8", "replace")
+def decode_ids(ids: np.ndarray, table: pa.Array) -> str:
+    """The text of some ids, by a table of :func:`pieces`; bytes that are no text become U+FFFD."""
+    return str(joined(table, ids), "utf-8", "replace")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``text`` of a table made by :func:`encode_documents`."""
+    table = pieces(tokenizer_path)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "ids"):
-            texts = [decode_ids(np.frombuffer(i.as_buffer(), "<i4"), tokenizer_path) for i in part.column("ids")]
+            texts = [decode_ids(np.frombuffer(i.as_buffer(), "<i4"), table) for i in part.column("ids")]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.mapInArrow(decoded, "doc_id bigint, text string")
 
 
-def digest_round_trip(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per row the number of ids, and SHA-256 of the ids in decimal and of the text decoded from them."""
+def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Encode and decode every row of ``docs``.
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal = pieces(tokenizer_path)[1]
-        for part in slices(batches, "ids"):
-            counts, of_ids, of_texts = [], [], []
-            for binary in part.column("ids"):
-                ids = np.frombuffer(binary.as_buffer(), "<i4")
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(joined(decimal, ids)[:-1]).hexdigest())
-                of_texts.append(hashlib.sha256(decode_ids(ids, tokenizer_path).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_texts)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+    Returns doc_id, n_tokens and the SHA-256 of the ids (in decimal, with commas) and of the decoded text.
+    """
+    table = pieces(tokenizer_path)
+    decimal = pa.array([b"%d," % i for i in range(len(table))], pa.large_binary())
+
+    def digests(ids: np.ndarray) -> tuple[int, str, str]:
+        decoded = decode_ids(ids, table)
+        return len(ids), sha256(joined(decimal, ids)[:-1]).hexdigest(), sha256(decoded.encode()).hexdigest()
 
-    return encoded.mapInArrow(digests, DIGESTS)
+    return with_ids(docs, tokenizer_path, digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -227,5 +229,4 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded and decoded again, as counts and digests."""
-    path = tokenizer_file()
-    return digest_round_trip(encode_documents(read_documents(spark, folder), path), path)
+    return round_trip_digests(read_documents(spark, folder), tokenizer_file())

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from tessera.llm import token_ids
@@ -32,17 +33,17 @@ def test_ids_and_texts_are_those_of_the_tokenizer(spark, docs, empty):
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(decoded)))
     encoded = token_ids.encode_documents(every, path)
-    found = token_ids.digest_round_trip(encoded, path).collect()
+    found = token_ids.round_trip_digests(every, path).collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     decoded = token_ids.decode_documents(encoded, path).collect()
     assert sorted((r.doc_id, r.text) for r in decoded if r.doc_id == 0) == sorted(
         (i, t or "") for i, t in every.collect() if i == 0
     )
-    assert token_ids.digest_round_trip(token_ids.encode_documents(empty, path), path).count() == 0
+    assert token_ids.round_trip_digests(empty, path).count() == 0
 
 
 def test_ids_cut_inside_a_character_decode_to_a_replacement(spark):
     path = token_ids.tokenizer_file()
     ids = Tokenizer.from_file(path).encode("\U0001f9ff", add_special_tokens=False).ids
     assert len(ids) > 1
-    assert token_ids.decode_ids(token_ids.np.array(ids[:1]), path) == Tokenizer.from_file(path).decode(ids[:1])
+    assert token_ids.decode_ids(np.array(ids[:1]), token_ids.pieces(path)) == Tokenizer.from_file(path).decode(ids[:1])
