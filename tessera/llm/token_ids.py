@@ -27,6 +27,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bucketed_table, read_documents, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-BLOCK_BYTES = 12_000_000
+BLOCK_CHARS = 32_000_000
 
 # A word with the ASCII white space before it. Where it ends in any other white space or an invisible
 # character, what follows belongs to it too, because the tokenizer may take both as one run.
@@ -43,8 +44,8 @@ SPACED_WORD = re.compile(
     rf"[\t-\r ]*[^\t-\r ]+(?:(?<=[{OTHER_SPACE}])[\t-\r ]+[^\t-\r ]*)*|[\t-\r ]+"
 )
 
-# A row has either a text, as the packed numbers of its ``size`` words, or some words of a block.
-NUMBERED = "block bigint, doc_id bigint, size int, places binary, share int, words binary"
+# A row has either a text, as the packed numbers of its words, or some words of a block. ``size`` counts both.
+NUMBERED = "block bigint, doc_id bigint, share int, size int, packed binary"
 KINDS = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
@@ -56,17 +57,23 @@ class Numbers(dict):
         return number
 
 
-def pack(**columns: pa.Array) -> bytes:
-    """Columns as compressed bytes, for :func:`unpack`."""
-    batch = pa.record_batch(columns)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def by_byte(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as their lowest bytes, then all second ones, and so on, which packs better."""
+    return np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def unpack(packed: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+def from_bytes(data: memoryview) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def pack_list(steps: np.ndarray, lengths: np.ndarray, values: bytes) -> bytes:
+    """Values of the given lengths, one after the other, and the steps from each one's number to the next."""
+    return zstandard.compress(by_byte(steps) + by_byte(lengths) + values)
+
+
+def unpack_list(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray, memoryview]:
+    data = memoryview(zstandard.decompress(packed))
+    return from_bytes(data[: 4 * size]), from_bytes(data[4 * size : 8 * size]), data[8 * size :]
 
 
 def number_words(docs: DataFrame, shares: int) -> DataFrame:
@@ -79,28 +86,29 @@ def number_words(docs: DataFrame, shares: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 words = SPACED_WORD.findall(text or "")
-                places = np.fromiter(map(numbers.__getitem__, words), "<i4", len(words))
-                rows.append((block, doc_id, len(words), pa.compress(places, "zstd", asbytes=True), None, None))
+                places = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+                rows.append((block, doc_id, None, len(words), zstandard.compress(by_byte(places))))
                 seen += len(text or "")
             yield as_batch(rows)
-            if seen > BLOCK_BYTES:
+            if seen > BLOCK_CHARS:
                 yield from word_lists(block, numbers)
                 block, numbers, seen = block + 1, Numbers(), 0
         yield from word_lists(block, numbers)
 
     def word_lists(block: int, numbers: Numbers) -> Iterator[pa.RecordBatch]:
-        words = pa.array(numbers, pa.string())
-        share = np.fromiter((zlib.crc32(w.encode()) % shares for w in numbers), np.int32, len(numbers))
-        order = np.argsort(share, kind="stable").astype(np.int32)
+        words = [w.encode() for w in numbers]
+        share = np.fromiter((zlib.crc32(w) % shares for w in words), np.int32, len(words))
+        order = np.argsort(share, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
             if len(own):
-                # Numbers as steps from one to the next are small, and pack well.
-                packed = pack(step=pa.array(np.diff(own, prepend=np.int32(0))), word=words.take(pa.array(own)))
-                yield as_batch([(block, None, None, None, int(share[own[0]]), packed)])
+                values = [words[i] for i in own.tolist()]
+                lengths = np.fromiter(map(len, values), np.int32, len(values))
+                packed = pack_list(np.diff(own, prepend=0), lengths, b"".join(values))
+                yield as_batch([(block, None, int(share[own[0]]), len(values), packed)])
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary())
-        names = ["block", "doc_id", "size", "places", "share", "words"]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        names = ["block", "doc_id", "share", "size", "packed"]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(numbered, NUMBERED)
@@ -121,24 +129,39 @@ class WordIds(dict):
     def __init__(self, tokenizer_path: str):
         self.encode = tokenizer(tokenizer_path).encode
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = np.array(self.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes()
         return ids
 
 
 def encode_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The word lists of all blocks (block, words) with ids in place of words."""
+    """The word lists of all blocks (block, size, packed) with ids in place of words."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds(tokenizer_path)
         for part in batches:
-            for block, packed in zip(part.column("block"), part.column("words")):
-                own = unpack(packed)
-                ids = pa.array(map(known.__getitem__, own.column("word").to_pylist()), pa.binary())
-                lists = [pa.array([block]), pa.array([pack(step=own.column("step"), ids=ids)])]
-                yield pa.RecordBatch.from_arrays(lists, ["of_block", "ids"])
-
-    return words.select("block", "words").mapInArrow(encoded, "of_block bigint, ids binary")
+            for row in part.to_pylist():
+                steps, lengths, values = unpack_list(row["packed"], row["size"])
+                ends = np.cumsum(lengths).tolist()
+                found = [known[bytes(values[a:b])] for a, b in zip([0, *ends], ends)]
+                counts = np.fromiter((len(ids) // 4 for ids in found), np.int32, len(found))
+                packed = pack_list(steps, counts, by_byte(np.frombuffer(b"".join(found), "<i4")))
+                columns = [pa.array([row["block"]]), pa.array([row["size"]], pa.int32()), pa.array([packed])]
+                yield pa.RecordBatch.from_arrays(columns, ["of_block", "words", "ids"])
+
+    return words.select("block", "size", "packed").mapInArrow(encoded, "of_block bigint, words int, ids binary")
+
+
+def ids_by_number(lists: pa.Table) -> pa.Array:
+    """The ids of each word of a block, in the order of the words' numbers."""
+    found = [unpack_list(row["ids"], row["words"]) for row in lists.to_pylist()]
+    if not found:
+        return pa.array([], pa.large_binary())
+    numbers = np.concatenate([np.cumsum(steps) for steps, _, _ in found])
+    ends = np.cumsum(np.concatenate([counts for _, counts, _ in found]), dtype=np.int64)
+    ids = np.concatenate([from_bytes(values) for _, _, values in found])
+    buffers = [None, pa.py_buffer(np.concatenate([[0], 4 * ends])), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers).take(pa.array(np.argsort(numbers)))
 
 
 def joined(values: pa.Array, places: np.ndarray) -> memoryview:
@@ -155,19 +178,16 @@ def with_ids(docs: DataFrame, tokenizer_path: str, result: Callable[[np.ndarray]
     lists = numbered.filter("share is not null").repartition(shares, "share")
     names = ["doc_id", *(field.split()[0] for field in schema.split(","))]
 
-    def fill_in(texts: pa.Table, words: pa.Table) -> pa.Table:
-        lists = [unpack(packed) for packed in words.column("ids")]
-        numbers = np.concatenate([np.cumsum(own.column("step")) for own in lists] or [np.zeros(0, np.int64)])
-        ids = pa.concat_arrays([own.column("ids").cast(pa.large_binary()) for own in lists] or [pa.array([], pa.large_binary())])
-        by_number = ids.take(pa.array(np.argsort(numbers)))
+    def fill_in(texts: pa.Table, lists: pa.Table) -> pa.Table:
+        by_number = ids_by_number(lists)
         found = []
-        for doc_id, size, packed in zip(*(texts.column(c) for c in ("doc_id", "size", "places"))):
-            places = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size.as_py(), "zstd"), "<i4")
-            found.append((doc_id.as_py(), *result(np.frombuffer(joined(by_number, places), "<i4"))))
+        for doc_id, packed in zip(texts.column("doc_id").to_pylist(), texts.column("packed")):
+            places = from_bytes(memoryview(zstandard.decompress(packed.as_buffer())))
+            found.append((doc_id, *result(np.frombuffer(joined(by_number, places), "<i4"))))
         return pa.table(dict(zip(names, zip(*found))), pa.schema(list(zip(names, kinds))))
 
     kinds = [pa.int64(), *(KINDS[field.split()[1]] for field in schema.split(","))]
-    texts = numbered.filter("share is null").select("block", "doc_id", "size", "places").groupBy("block")
+    texts = numbered.filter("share is null").select("block", "doc_id", "packed").groupBy("block")
     of_blocks = encode_words(lists, tokenizer_path).groupBy("of_block")
     return texts.cogroup(of_blocks).applyInArrow(fill_in, f"doc_id bigint, {schema}")
 
