@@ -40,6 +40,8 @@ ANCHOR_BLOCK = 1024
 # Bits to which the components of a rotated anchor are rounded.
 ANCHOR_BITS = 6
 SEED = 11
+# Rows that are scored to find what others must beat.
+TRIED = 64
 
 CODED = "row bigint, vec_id bigint, label bigint, units binary, code binary, along double, beside double"
 NEAR = "anchor bigint, anchor_id bigint, row bigint, vec_id bigint, score bigint"
@@ -141,29 +143,30 @@ class Rows:
         margin = self.along * off + self.beside * rest + 1e-9 * length * (self.along + self.beside)
         return (self.along * shared - margin) / width**2 - 1e-6, (self.along * shared + margin) / width**2 + 1e-6
 
-    def first(self, units: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], allowed: np.ndarray, most: int, least: float, limit: float):
-        """The ``most`` highest-scoring of the ``allowed`` rows with a score from ``least`` to ``limit``.
+    def first(self, units: np.ndarray, turned: np.ndarray, allowed: np.ndarray, most: int, windows: list[tuple[float, float]]):
+        """For each window (least, limit), the ``most`` highest-scoring of the ``allowed`` rows with a score in it.
 
-        Returns their places and scores.
+        ``units`` and ``turned`` are an anchor before and after the rotation. Returns places and scores.
         """
-        lower, upper = bounds
-        open_rows = np.flatnonzero(allowed & (upper >= least) & (lower <= limit))
-        # Rows that surely lie inside set the score to beat; the most promising are scored to raise it.
-        inside = lower[open_rows]
-        sure = inside[(inside >= least) & (upper[open_rows] <= limit)]
-        beat = np.partition(sure, -most)[-most] if len(sure) >= most else least
-        if len(open_rows) > 16 * most:
-            middle = np.minimum(lower[open_rows] + upper[open_rows], 2 * limit)
-            tried = self.units[open_rows[np.argpartition(middle, -8 * most)[-8 * most :]]] @ units
-            tried = tried[(tried >= least) & (tried <= limit)]
-            if len(tried) >= most:
-                beat = max(beat, np.partition(tried, -most)[-most])
-        left = open_rows[upper[open_rows] >= beat]
+        lower, upper = self.intervals(turned)
+        # The most promising rows are scored first: others must be able to beat them.
+        promising = np.where(allowed & (lower <= max(limit for _, limit in windows)), lower + upper, -np.inf)
+        tried = np.argpartition(promising, -TRIED)[-TRIED:] if len(promising) > TRIED else np.arange(len(promising))
+        tried_scores = self.units[tried[promising[tried] > -np.inf]] @ units
+        left = np.zeros(len(allowed), bool)
+        for least, limit in windows:
+            inside = np.sort(tried_scores[(tried_scores >= least) & (tried_scores <= limit)])
+            left |= (upper >= (inside[-most] if len(inside) >= most else least)) & (lower <= limit)
+        left = np.flatnonzero(left & allowed)
         scores = self.units[left] @ units
-        within = (scores >= least) & (scores <= limit)
-        left, scores = left[within], scores[within]
-        order = np.lexsort((self.row[left], self.vec_id[left], -scores))[:most]
-        return left[order], scores[order]
+        found = []
+        for least, limit in windows:
+            inside = np.flatnonzero((scores >= least) & (scores <= limit))
+            if len(inside) > most:
+                inside = inside[scores[inside] >= np.partition(scores[inside], -most)[-most]]
+            order = inside[np.lexsort((self.row[left[inside]], self.vec_id[left[inside]], -scores[inside]))[:most]]
+            found.append((left[order], scores[order]))
+        return found
 
 
 def in_blocks(coded: DataFrame, anchors: DataFrame, compare, schema: str) -> DataFrame:
@@ -215,7 +218,7 @@ def mine(vectors: DataFrame, anchor_every: int = ANCHOR_EVERY, positives: int =
             for i, (own_units, turned) in enumerate(zip(units, rotate(units, signs))):
                 anchor, anchor_id, label = (asked.column(c)[i].as_py() for c in ("anchor", "anchor_id", "anchor_label"))
                 alike = (block.label == label) & (block.row != anchor)
-                places, scores = block.first(own_units, block.intervals(turned), alike, positives, -np.inf, np.inf)
+                [(places, scores)] = block.first(own_units, turned, alike, positives, [(-np.inf, np.inf)])
                 found += zip([anchor] * len(places), [anchor_id] * len(places), block.row[places], block.vec_id[places], scores)
         return as_table(found, ["anchor", "anchor_id", "row", "vec_id", "score"])
 
@@ -229,12 +232,12 @@ def mine(vectors: DataFrame, anchor_every: int = ANCHOR_EVERY, positives: int =
             block, units = Rows(rows, unit_type), matrix(asked.column("anchor_units"), unit_type).astype(np.int64)
             for i, (own_units, turned) in enumerate(zip(units, rotate(units, signs))):
                 anchor, label, goals = (asked.column(c)[i].as_py() for c in ("anchor", "anchor_label", "goals"))
-                bounds, others = block.intervals(turned), block.label != label
-                for goal in goals:
-                    least, limit = -(-LEAST_PERCENT * goal // 100), MOST_PERCENT * goal // 100
-                    if least <= limit:
-                        places, scores = block.first(own_units, bounds, others, negatives, least, limit)
-                        found += zip([anchor] * len(places), [goal] * len(places), block.row[places], block.vec_id[places], scores)
+                windows = {goal: (-(-LEAST_PERCENT * goal // 100), MOST_PERCENT * goal // 100) for goal in goals if goal >= 0}
+                if not windows:
+                    continue
+                hard = block.first(own_units, turned, block.label != label, negatives, list(windows.values()))
+                for goal, (places, scores) in zip(windows, hard):
+                    found += zip([anchor] * len(places), [goal] * len(places), block.row[places], block.vec_id[places], scores)
         return as_table(found, ["anchor", "goal", "row", "vec_id", "score"])
 
     met = in_blocks(coded, anchors.join(wanted, "anchor"), compare_others, HARD)

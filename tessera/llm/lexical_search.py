@@ -1,12 +1,14 @@
 """Rank documents for each item by the weight of the terms they share, with exact scores.
 
-The postings of every term lie in one table sorted by impact, the score that a term adds to a
-document. For each item its terms' postings are read from the highest impact down to some depth
-and no further (NRA, no random access). What was read gives each document a lower bound; what its
-other terms could still add, at most the depth for each, gives an upper one. An item is read deeper
-until no unseen document can reach its first k. Only documents whose upper bound still reaches the
-k-th best lower bound are then followed to the end of the lists, where both bounds meet. So ranks,
-ties and scores are exact, and most postings of frequent terms are never joined to an item.
+Documents are dealt into shards of some megabytes of text. A shard has for each term a list of its
+documents, sorted by impact, the score that the term adds. For an item its lists are read in turn
+from the highest impact down, without looking up documents (NRA, no random access). What was read
+gives each document a lower bound; what its other terms could still add, at most the impact reached
+in their lists, gives an upper one. Reading ends when the first k documents are sure and their
+bounds have met, so ranks, ties and scores are exact. The best of all shards are then ranked together.
+
+Weights come from all documents. Lists are made only for terms that items may ask for, told by a
+bitmap of fixed size, and then exactly by a join.
 
 A null text has no terms and is never found. Rows are kept apart, also with equal or no doc_id;
 equal scores come by ascending doc_id (null last). An item without terms, or an empty table, gives
@@ -15,161 +17,182 @@ no rows. Texts may be of any length. Other columns are not read, whatever their
 
 from __future__ import annotations
 
-from collections import Counter
+import heapq
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import marked, read_documents, slices, working_table
+from tessera.llm.common import read_documents, slices, working_table
 from tessera.sources.tables import read_table
 
 BEST = 20
-# An item is read until an unseen document could reach at most this share of the k-th best score:
-# more reading for every item, but fewer documents to follow to the end.
-UNSEEN_SHARE = 0.5
+SHARD_BYTES = 32_000_000
+ITEM_BLOCK = 1000
+MARK_BITS = 1 << 24
 
 # Bytes of terms: digits, letters (A-Z become a-z) and all non-ASCII characters. Others separate terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-COUNTED = "row bigint, id bigint, n bigint, entries array<struct<term:string,times:int>>"
 
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-def count_terms(texts: DataFrame) -> DataFrame:
-    """Number the rows of ``texts`` (id, text) and count the terms of each."""
+# A shard has one row with null ``term``: the ids of its documents, the number of terms of each (``times``) and of
+# all (``n``). The others have the places of a term's documents and how often it occurs in each. ``docs`` counts
+# the documents with a term.
+SHARDED = "shard bigint, term string, docs bigint, n bigint, ids array<bigint>, places binary, times binary"
+FOUND = "item bigint, shard bigint, place bigint, doc_id bigint, score bigint"
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        for part in slices(batches):
-            terms, times, ends, totals = [], [], [0], []
-            for text in part.column("text"):
-                found = Counter(text.as_buffer().to_pybytes().translate(TERM_BYTES).split()) if text.is_valid else {}
-                terms += found
-                times += found.values()
-                ends.append(len(terms))
-                totals.append(sum(found.values()))
-            entries = pa.StructArray.from_arrays(
-                [pa.array(terms, pa.binary()).cast(pa.string()), pa.array(times, pa.int32())], ["term", "times"]
-            )
-            rows = pa.array(range(row, row + len(totals)), pa.int64())
-            row += len(totals)
-            yield pa.RecordBatch.from_arrays(
-                [rows, part.column("id"), pa.array(totals, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)],
-                ["row", "id", "n", "entries"],
-            )
-
-    return texts.select(F.col("id").cast("long"), "text").mapInArrow(counted, COUNTED)
-
-
-def impact_sorted(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings (term, row, doc_id, impact) of the given ``terms``, highest impact first.
-
-    ``index`` comes from :func:`count_terms`. All documents count in the statistics.
-    """
-    with_terms, length = index.filter("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    found = index.select("row", F.col("id").alias("doc_id"), "n", F.inline("entries")).join(terms, "term", "left_semi")
-    found = working_table(found, "postings-unsorted")
-    weight = F.floor(1000 * F.log((2 * F.lit(with_terms) + 2) / (2 * F.count("*") + 1)))
-    weights = found.groupBy("term").agg(weight.alias("weight"))
-    saturation = f"100 - 25 + (25 * n * {with_terms}L) div {length}L"
-    impact = F.col("weight") * F.expr(f"(1000000000L * times) div (1000L * times + 12 * ({saturation}))")
-    postings = found.join(weights, "term").select("term", "row", "doc_id", impact.alias("impact")).filter("impact > 0")
-    order = F.desc("impact")
-    return working_table(postings.repartitionByRange(order, "row").sortWithinPartitions(order), "postings")
-
-
-def read_lists(postings: DataFrame, lists: DataFrame) -> DataFrame:
-    """Bounds of every document met above each item's ``depth``.
-
-    ``lower`` is what its terms gave so far, ``open`` what the terms not met yet could add.
-    """
-    least = lists.agg(F.min("depth")).first()[0]
-    unread = F.col("times") * F.least("top", F.col("depth") - 1)
-    wanted = lists.select("item", "term", "times", "depth", unread.alias("unread"))
-    rest = wanted.groupBy("item").agg(F.sum("unread").alias("rest"))
-    met = (
-        postings.filter(F.col("impact") >= least)
-        .join(wanted, "term")
-        .filter("impact >= depth")
-        .groupBy("item", "row", "doc_id")
-        .agg(F.sum(F.col("times") * F.col("impact")).alias("lower"), F.sum("unread").alias("closed"))
+
+def term_bits(terms: DataFrame) -> np.ndarray:
+    """True at the hash of each of the ``terms``."""
+    bit = F.crc32(F.col("term").cast("binary")) % MARK_BITS
+    parts = terms.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")
     )
-    return met.join(rest, "item").select("item", "row", "doc_id", "lower", (F.col("rest") - F.col("closed")).alias("open"))
+    found = np.zeros((MARK_BITS // 32768, 4096), np.uint8)
+    for part, bits in parts.collect():
+        found[part] = np.frombuffer(bits, np.uint8)
+    return np.unpackbits(found.ravel(), bitorder="little").astype(bool)
 
 
-def first_of_each(scored: DataFrame, score: str, best: int) -> DataFrame:
-    """The ``best`` rows of each item with their ``rank``, equal scores by doc_id and row."""
-    order = Window.partitionBy("item").orderBy(F.desc(score), F.asc_nulls_last("doc_id"), "row")
-    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+def shard_lists(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Shards of ``docs`` (doc_id, text) with the lists of the given ``terms``."""
+    asked = np.packbits(term_bits(terms))
 
-
-def next_depth(lists: DataFrame, limits: DataFrame) -> DataFrame:
-    """``lists`` of the items in ``limits`` with the highest depth under which an unseen document
-    scores at most ``limit``; where that is still null, a quarter of the present depth."""
-    by_top = Window.partitionBy("item").orderBy("top", "term").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy("item")
-    # What the terms with lower tops could add in full is taken off the limit, the others share the rest.
-    lower = F.coalesce(F.sum(F.col("times") * F.col("top")).over(by_top), F.lit(0))
-    others = F.sum("times").over(every) - F.coalesce(F.sum("times").over(by_top), F.lit(0))
-    share = F.floor((F.col("limit") - lower) / others) + 1
-    return (
-        lists.join(limits, "item")
-        .withColumn("share", share)
-        .withColumn("depth", F.greatest(F.lit(1), F.coalesce(F.max("share").over(every), F.floor(F.col("depth") / 4))))
-        .select(*lists.columns)
-    )
+    def sharded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(asked).astype(bool)
+        shard = TaskContext.get().partitionId() << 32
+        ids, found, size = [], [], 0
+        for part in slices(batches):
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                ids.append(doc_id)
+                found.append(text.as_buffer().to_pybytes().translate(TERM_BYTES).split() if text.is_valid else [])
+                size += 8 * len(found[-1])
+            if size > SHARD_BYTES:
+                yield as_shard(shard, ids, found, wanted)
+                shard, ids, found, size = shard + 1, [], [], 0
+        if ids:
+            yield as_shard(shard, ids, found, wanted)
+
+    def as_shard(shard: int, ids: list, found: list[list[bytes]], wanted: np.ndarray) -> pa.RecordBatch:
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        numbers: dict[bytes, int] = {}
+        for terms in found:
+            for term in terms:
+                if term not in numbers:
+                    numbers[term] = len(numbers) if wanted[zlib.crc32(term) % MARK_BITS] else -1
+        own = np.fromiter((numbers[t] for terms in found for t in terms), np.int64, int(lengths.sum()))
+        place = np.repeat(np.arange(len(ids)), lengths)
+        keys, times = np.unique(own[own >= 0] * len(ids) + place[own >= 0], return_counts=True)
+        number, place = np.divmod(keys, len(ids))
+        names = {n: term for term, n in numbers.items() if n >= 0}
+        rows = [(shard, None, int((lengths > 0).sum()), int(lengths.sum()), ids, b"", lengths.tobytes())]
+        starts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)] if len(number) else [0]
+        place, times = place.astype(np.int32), times.astype(np.int32)
+        for a, b in zip(starts, starts[1:]):
+            rows.append((shard, names[int(number[a])].decode(), b - a, 0, None, place[a:b].tobytes(), times[a:b].tobytes()))
+        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+        columns = ["shard", "term", "docs", "n", "ids", "places", "times"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], columns)
+
+    lists = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sharded, SHARDED)
+    known = terms.withColumn("known", F.lit(True))
+    return lists.join(known, "term", "left").filter("known or term is null").drop("known")
+
+
+def read_in_turn(lists: list[tuple[np.ndarray, np.ndarray, int]], documents: int, best: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the ``best`` documents and of all that tie with the last of them, and their scores.
+
+    ``lists`` has for each term of an item the places of its documents, their impacts in descending
+    order, and how often the item has the term.
+    """
+    lower = np.zeros(documents, np.int64)
+    met = np.zeros((len(lists), documents), bool)
+    read = [0] * len(lists)
+    depth = max((int(impacts[0]) for _, impacts, _ in lists), default=0)
+    while True:
+        depth //= 2
+        reach = np.zeros(len(lists), np.int64)
+        for i, (places, impacts, times) in enumerate(lists):
+            end = len(impacts) - int(np.searchsorted(impacts[::-1], depth, "left"))
+            lower[places[read[i] : end]] += times * impacts[read[i] : end]
+            met[i, places[read[i] : end]] = True
+            read[i] = end
+            reach[i] = times * impacts[end] if end < len(impacts) else 0
+        least = int(np.partition(lower, -best)[-best]) if documents >= best else 0
+        if reach.sum() >= max(least, 1):
+            continue  # a document that no list has shown yet could still be among the best
+        could = np.flatnonzero(lower)
+        could = could[lower[could] + reach.sum() >= least]
+        still = reach @ ~met[:, could]
+        among = lower[could] + still >= least
+        if not still[among].any():
+            return could[among], lower[could[among]]
+
+
+def first_of_each(scored: DataFrame, best: int) -> DataFrame:
+    """The ``best`` rows of each item with their ``rank``, equal scores by doc_id and place."""
+    order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"), "shard", "place")
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
 
 
 def search(docs: DataFrame, items: DataFrame, best: int = BEST) -> DataFrame:
     """The ``best`` documents (doc_id, text) of each item (item_id, text): item_id, rank, doc_id, score."""
-    index = working_table(count_terms(docs.select(F.col("doc_id").alias("id"), "text")), "terms")
-    asked = working_table(count_terms(items.select(F.col("item_id").alias("id"), "text")), "item-terms")
-    queries = asked.select(F.col("row").alias("item"), F.inline("entries"))
-    postings = impact_sorted(index, queries.select("term").distinct())
-
-    tops = postings.groupBy("term").agg(F.max("impact").alias("top"))
-    mean = F.floor(F.avg("top").over(Window.partitionBy("item")))
-    lists = working_table(queries.join(tops, "term").withColumn("depth", F.greatest(F.lit(1), mean)), "lists")
-    followed = None
-    while not lists.isEmpty():
-        met = working_table(read_lists(postings, lists), "met")
-        reached = first_of_each(met, "lower", best).groupBy("item").agg(F.max("rank").alias("ranks"), F.min("lower").alias("least"))
-        unseen = lists.groupBy("item").agg(F.sum(F.col("times") * F.least("top", F.col("depth") - 1)).alias("unseen"), F.max("depth").alias("depth"))
-        limit = F.when(F.col("ranks") == best, F.floor(F.col("least") * UNSEEN_SHARE))
-        state = working_table(unseen.join(reached, "item", "left").withColumn("limit", limit), "depths")
-        done = (F.col("depth") == 1) | F.coalesce(F.col("unseen") <= F.col("limit"), F.lit(False))
-        least = F.when(F.col("ranks") == best, F.col("least")).otherwise(F.lit(0))
-        finished = state.filter(done).select("item", "depth", least.alias("least"))
-        left = met.join(finished, "item").filter(F.col("lower") + F.col("open") >= F.col("least")).drop("least")
-        followed = left if followed is None else followed.unionByName(left)
-        lists_left = next_depth(lists, state.filter(~done).select("item", "limit"))
-        lists = working_table(lists_left, "lists")
-    if followed is None:
-        return asked.select(F.col("id").alias("item_id"), F.lit(0).alias("rank"), "id", "n").toDF("item_id", "rank", "doc_id", "score").limit(0)
-    return finish(postings, queries, asked, working_table(followed, "followed"), best)
-
-
-def finish(postings: DataFrame, queries: DataFrame, asked: DataFrame, followed: DataFrame, best: int) -> DataFrame:
-    """Read the lists of the ``followed`` documents to their end and rank them by their exact scores."""
-    open_rows = followed.filter("open > 0").select("row").distinct()
-    below = marked(postings, open_rows, "row").filter("_marked").select("term", "row", "impact")
-    more = (
-        followed.filter("open > 0")
-        .select("item", "row", "depth")
-        .join(below, "row")
-        .filter("impact < depth")
-        .join(queries, ["item", "term"])
-        .select("item", "row", (F.col("times") * F.col("impact")).alias("lower"), F.lit(None).cast("long").alias("doc_id"))
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    asked = items.select(F.monotonically_increasing_id().alias("item"), F.col("item_id").cast("long"), lowered.alias("text"))
+    asked = working_table(asked, "items")
+    terms = asked.select("item", F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
+    terms = terms.groupBy("item", "term").agg(F.count("*").alias("times"))
+    shards = working_table(shard_lists(docs, terms.select("term").distinct()), "shards")
+
+    of_all = shards.filter("term is null").agg(F.count("*"), F.sum("docs"), F.sum("n")).first()
+    n_shards, n_docs, n_terms = (value or 0 for value in of_all)
+    weight = F.floor(1000 * F.log((2 * F.lit(n_docs) + 2) / (2 * F.sum("docs") + 1)))
+    weights = shards.filter("term is not null").groupBy("term").agg(weight.alias("weight"))
+    entry = F.struct("term", "times", "weight")
+    queries = terms.join(weights, "term").groupBy("item").agg(F.collect_list(entry).alias("terms"))
+
+    def search_shards(lists: pa.Table, queries: pa.Table) -> pa.Table:
+        found = []
+        queries = queries.to_pylist()
+        for shard in lists.column("shard").unique():
+            rows = {row["term"]: row for row in lists.filter(pc.equal(lists.column("shard"), shard)).to_pylist()}
+            ids, lengths = rows[None]["ids"], np.frombuffer(rows[None]["times"], np.int64)
+            slowness = 12 * (100 - 25 + 25 * lengths * n_docs // max(n_terms, 1))
+            sorted_lists = {}
+            for query in queries:
+                own = []
+                for term, times, weight in (e.values() for e in query["terms"] if e["term"] in rows and e["weight"] > 0):
+                    if term not in sorted_lists:
+                        places, often = (np.frombuffer(rows[term][c], np.int32) for c in ("places", "times"))
+                        often = often.astype(np.int64)
+                        impacts = weight * (1_000_000_000 * often // (1000 * often + slowness[places]))
+                        order = np.argsort(-impacts, kind="stable")
+                        sorted_lists[term] = places[order], impacts[order]
+                    own.append((*sorted_lists[term], times))
+                places, scores = read_in_turn(own, len(ids), best)
+                hits = zip((-scores).tolist(), places.tolist(), (ids[p] for p in places.tolist()))
+                first = heapq.nsmallest(best, ((s, i is None, i or 0, p) for s, p, i in hits))
+                found += [(query["item"], shard.as_py(), p, None if none else i, -s) for s, none, i, p in first]
+        names = ["item", "shard", "place", "doc_id", "score"]
+        return pa.table(dict(zip(names, zip(*found) if found else [[]] * 5)), pa.schema([(n, pa.int64()) for n in names]))
+
+    # Every item meets every shard, some hundred items at a time.
+    item_blocks, groups = max(1, -(-asked.count() // ITEM_BLOCK)), max(1, n_shards)
+    lists = shards.withColumn("_group", F.pmod(F.xxhash64("shard"), F.lit(groups)).cast("int")).withColumn(
+        "_items", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)))
     )
-    scores = (
-        followed.select("item", "row", "lower", "doc_id")
-        .unionByName(more)
-        .groupBy("item", "row")
-        .agg(F.sum("lower").alias("score"), F.max("doc_id").alias("doc_id"))
+    dealt = queries.withColumn("_block", F.pmod(F.xxhash64("item"), F.lit(item_blocks)).cast("int")).withColumn(
+        "_of_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     )
-    ids = asked.select(F.col("row").alias("item"), F.col("id").alias("item_id"))
-    return first_of_each(scores, "score", best).join(ids, "item").select("item_id", F.col("rank").cast("int"), "doc_id", "score")
+    met = lists.groupBy("_group", "_items").cogroup(dealt.groupBy("_of_group", "_block")).applyInArrow(search_shards, FOUND)
+    ranked = first_of_each(met, best).join(asked.select("item", "item_id"), "item")
+    return ranked.select("item_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
