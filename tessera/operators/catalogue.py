@@ -328,13 +328,10 @@ def validate_mapping_requests(
     return joined.select("request_id", "batch_id", error.alias("error"))
 
 
-def accepted_mapping_table(
-    mapping_requests: DataFrame, validation: DataFrame, column_mappings: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The mapping table after applying each batch's newest accepted request.
+def accepted_mappings(mapping_requests: DataFrame, validation: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mapping rows of each batch's newest accepted request, and the ``batch_id`` of those batches.
 
-    Returns ``(table, replaced_batches)``. A request replaces all of its batch's rows with
-    its entries whose field is not -1 and whose column is not ''; other batches keep theirs.
+    Entries whose field is -1 or whose column is '' give no row.
     """
     accepted = mapping_requests.join(
         validation.filter(F.col("error").isNull()).select("request_id"), "request_id", "left_semi"
@@ -343,36 +340,22 @@ def accepted_mapping_table(
         F.max_by("request_id", F.struct("submitted_at", "request_id")).alias("request_id")
     )
     chosen = accepted.join(newest, ["batch_id", "request_id"], "left_semi")
-    new_rows = chosen.select("batch_id", F.explode("mappings").alias("m")).select(
+    rows = chosen.select("batch_id", F.explode("mappings").alias("m")).select(
         "batch_id",
         F.col("m.source_column").alias("source_column"),
         F.col("m.system_field").alias("system_field"),
-    ).filter((F.col("system_field") != FIELD_NONE) & (F.col("source_column") != ""))
-    replaced = newest.select("batch_id")
-    kept = column_mappings.join(replaced, "batch_id", "left_anti").select(
-        "batch_id", "source_column", "system_field"
-    )
-    table = kept.unionByName(new_rows).distinct()
-    return table, replaced
-
-
-def columns_of_batch(batch_columns: DataFrame, batch_id: int) -> DataFrame:
-    """The profiled columns of one batch, by name."""
-    return (
-        batch_columns.filter(F.col("batch_id") == batch_id)
-        .select("column_id", "batch_id", "source_name", "data_type", "sample_value")
-        .orderBy("source_name")
     )
+    kept = (F.col("system_field") != FIELD_NONE) & (F.col("source_column") != "")
+    return rows.filter(kept).distinct(), newest.select("batch_id")
 
 
-def source_column_set(batch_columns: DataFrame) -> DataFrame:
-    """Per batch, its distinct lower-cased column names (the set mappings are checked against)."""
-    return batch_columns.select("batch_id", F.lower("source_name").alias("name_key")).distinct()
-
-
-def batch_by_id(upload_batches: DataFrame, batch_id: int) -> DataFrame:
-    """One batch record, if it exists."""
-    return upload_batches.filter(F.col("batch_id") == batch_id)
+def accepted_mapping_table(
+    mapping_requests: DataFrame, validation: DataFrame, column_mappings: DataFrame
+) -> DataFrame:
+    """The mapping table once accepted requests have replaced the mappings of their batches."""
+    rows, replaced = accepted_mappings(mapping_requests, validation)
+    kept = column_mappings.join(replaced, "batch_id", "left_anti")
+    return kept.select(*rows.columns).unionByName(rows).distinct()
 
 
 def upsert_columns(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -391,12 +374,6 @@ def upsert_columns(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return newest.select("row.*")
 
 
-def replace_metric_rows(finals: DataFrame, metric_key: int, rows: DataFrame) -> DataFrame:
-    """Final rows with every row of one metric replaced by ``rows`` (same layout)."""
-    kept = finals.filter(F.col("metric_key") != metric_key)
-    return kept.unionByName(rows.select(*finals.columns).filter(F.col("metric_key") == metric_key))
-
-
 def batch_size_drift(upload_batches: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """Per batch, the row count reported at upload, the rows stored, and stored minus reported."""
     stored = upload_rows.groupBy("batch_id").agg(F.count("*").alias("n"))

@@ -43,8 +43,16 @@ def final_metrics(partials: DataFrame, share_within_period: bool = False) -> Dat
     ``share_within_period`` divides shares by the total of their own month instead of the
     whole dataset (identical results while shares are stored in one sentinel month).
     """
-    groups = _sums(partials, SLICE_KEY)
-    share_keys = ["dataset_id", "metric_key"] + (["period"] if share_within_period else [])
+    return final_values(_sums(partials, SLICE_KEY), share_within_period)
+
+
+def final_values(groups: DataFrame, share_within_period: bool = False) -> DataFrame:
+    """Final metric rows from the sum ``s`` and the count ``c`` of each slice.
+
+    Only shares need the total of their dataset; the window deals all other metrics out by slice.
+    """
+    spread = F.when(~F.col("metric_key").isin(*SHARE_KEYS), F.xxhash64("bucket", "period"))
+    share_keys = ["dataset_id", "metric_key", spread] + (["period"] if share_within_period else [])
     total = F.sum("c").over(Window.partitionBy(*share_keys))
     return (
         groups.select(*SLICE_KEY, _value(total).alias("value"))

@@ -45,6 +45,8 @@ STAGE_ONE_METRICS = (
     AGE_DISTRIBUTION,
     GENDER_SHARE,
 )
+# Metrics that count customers where a batch maps a customer id, else rows.
+CUSTOMER_METRICS = (TOTAL_CUSTOMERS, REGION_DISTRIBUTION, AGE_DISTRIBUTION, GENDER_SHARE)
 
 _ENTRY_FIELDS = ("metric_key", "bucket", "period", "amount", "distinct_key")
 
@@ -64,19 +66,10 @@ def _null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def partial_metrics(
-    norm: DataFrame, flag_oversized: bool = False, metrics: tuple[int, ...] = STAGE_ONE_METRICS
-) -> DataFrame:
-    """Partial metric rows of every batch in ``norm``, for the given ``metrics``.
-
-    Rows feed only the metrics asked for, and only the fields these need are parsed.
-
-    ``norm`` holds normalised rows plus ``has_customer_mapping``. Customers-or-rows metrics
-    (1, 10, 11, 12) count distinct non-null customer ids when the batch maps a customer id,
-    else rows. Region, age and gender use the sentinel month 1900-01-01.
+def metric_entries(norm: DataFrame, metrics: tuple[int, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each group of ``metrics`` that a normalised row feeds, with columns ``keep``.
 
-    A sum that does not fit ``decimal(20,4)`` fails the query. With ``flag_oversized`` it gives a
-    null ``sum_value`` instead, and an added column ``oversized`` is true.
+    Revenue stands for all metrics of the group "amounts per month".
     """
     c = F.col
     period = c("period_month")
@@ -85,7 +78,6 @@ def partial_metrics(
     no_amount = _null("decimal(28,8)")
     no_key = _null("string")
     sentinel = F.lit(SENTINEL_MONTH)
-    amounts = [m for m in AMOUNT_METRICS if m in metrics]
     sources = {
         TOTAL_REVENUE: (amount.isNotNull(), no_key, period, amount, no_key),
         TOTAL_ORDERS: (c("order_id").isNotNull(), no_key, period, no_amount, c("order_id")),
@@ -98,19 +90,27 @@ def partial_metrics(
         AGE_DISTRIBUTION: (c("age_bucket").isNotNull(), c("age_bucket"), sentinel, no_amount, customer),
         GENDER_SHARE: (c("gender").isNotNull(), c("gender"), sentinel, no_amount, customer),
     }
-    entries = F.array_compact(
-        F.array(
-            *[
-                _entry(cond, key, *values)
-                for key, (cond, *values) in sources.items()
-                if key in metrics or (key == TOTAL_REVENUE and amounts)
-            ]
-        )
-    )
-    exploded = norm.select(
-        "dataset_id", "batch_id", "has_customer_mapping", F.explode(entries).alias("e")
-    ).select("dataset_id", "batch_id", "has_customer_mapping", "e.*")
+    wanted = {TOTAL_REVENUE if m in AMOUNT_METRICS else m for m in metrics}
+    entries = F.array(*[_entry(cond, key, *values) for key, (cond, *values) in sources.items() if key in wanted])
+    rows = norm.select("dataset_id", "batch_id", "has_customer_mapping", *keep, F.explode(F.array_compact(entries)).alias("e"))
+    return rows.select("dataset_id", "batch_id", "has_customer_mapping", *keep, "e.*")
+
+
+def partial_metrics(
+    norm: DataFrame, flag_oversized: bool = False, metrics: tuple[int, ...] = STAGE_ONE_METRICS
+) -> DataFrame:
+    """Partial metric rows of every batch in ``norm``, for the given ``metrics``.
+
+    Rows feed only the metrics asked for, and only the fields these need are parsed.
+
+    ``norm`` holds normalised rows plus ``has_customer_mapping``. Customers-or-rows metrics
+    (1, 10, 11, 12) count distinct non-null customer ids when the batch maps a customer id,
+    else rows. Region, age and gender use the sentinel month 1900-01-01.
 
+    A sum that does not fit ``decimal(20,4)`` fails the query. With ``flag_oversized`` it gives a
+    null ``sum_value`` instead, and an added column ``oversized`` is true.
+    """
+    exploded = metric_entries(norm, metrics)
     groups = exploded.groupBy(
         "dataset_id", "batch_id", "has_customer_mapping", "metric_key", "bucket", "period"
     ).agg(
@@ -120,6 +120,17 @@ def partial_metrics(
         F.count_distinct("distinct_key").alias("distinct_keys"),
     )
 
+    return emitted_partials(groups, metrics, flag_oversized)
+
+
+def emitted_partials(groups: DataFrame, metrics: tuple[int, ...] = STAGE_ONE_METRICS, flag_oversized: bool = False) -> DataFrame:
+    """Partial metric rows from groups of :func:`metric_entries`.
+
+    ``groups`` has ``amount_sum``, ``amount_count``, ``rows`` and ``distinct_keys`` for each batch,
+    metric, bucket and month.
+    """
+    c = F.col
+    amounts = [m for m in AMOUNT_METRICS if m in metrics]
     key = c("metric_key")
     # The amounts group is emitted as revenue, average order value and revenue trend.
     key_out = F.explode(F.when(key == TOTAL_REVENUE, F.array(*map(F.lit, amounts))).otherwise(F.array(key)))
@@ -133,7 +144,7 @@ def partial_metrics(
         F.when(k == AVG_ORDER_VALUE, c("amount_count"))
         .when(k == TOTAL_ORDERS, c("distinct_keys"))
         .when(k.isin(PENDING_ORDERS, PRODUCT_CATEGORY_SALES), c("rows"))
-        .when(k.isin(TOTAL_CUSTOMERS, REGION_DISTRIBUTION, AGE_DISTRIBUTION, GENDER_SHARE), customers_or_rows)
+        .when(k.isin(*CUSTOMER_METRICS), customers_or_rows)
     )
     return with_keys.select(
         "dataset_id",

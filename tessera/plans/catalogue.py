@@ -79,7 +79,7 @@ def apply_mapping_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The mapping table after each batch's newest accepted request replaced its rows."""
     t = Tables(spark, folder)
     validation = cat.validate_mapping_requests(t.mapping_requests, t.upload_batches, t.batch_columns)
-    table, _ = cat.accepted_mapping_table(t.mapping_requests, validation, t.column_mappings)
+    table = cat.accepted_mapping_table(t.mapping_requests, validation, t.column_mappings)
     return table
 
 

@@ -57,13 +57,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tessera-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``checkpoint()`` has a folder, reusing the session's when it has one."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/tessera-checkpoints")
-    return spark.sparkContext.getCheckpointDir()

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import duckdb
 import pytest
 
+from tessera.plans.state import ServiceState
 from tessera.session import build_session
 from tessera.sources.tables import SERVICE_TABLES
+from tests import tables as T
 
 
 def data_root() -> str:
@@ -43,3 +46,23 @@ def duck_for(path: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(file):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{file}')")
     return con
+
+
+@pytest.fixture
+def service(spark, tmp_path):
+    """Two batches of one dataset; their amounts stand in two columns."""
+    rows = [(i, b, {"Day": "2024-03-01", "Small": "3", "Large": "300"}) for i, b in enumerate([1, 2])]
+    data = {
+        "datasets": T.datasets(spark, [(10, 7)]),
+        "upload_batches": T.batches(spark, [(1, 10, "Mapped"), (2, 10, "Succeeded")]),
+        "upload_rows": T.stored_rows(spark, rows),
+        "column_mappings": T.mappings(spark, [(b, c, f) for b in (1, 2) for c, f in (("Day", 8), ("Small", 9))]),
+        "batch_columns": spark.createDataFrame(
+            [(10 * b + i, b, c, "text", None, T.T0, T.T0) for b in (1, 2) for i, c in enumerate(["Day", "Small", "Large"])], T.COLUMNS_SCHEMA
+        ),
+        "mapping_requests": spark.createDataFrame([(1, 1, 7, T.T0, [("Day", 8), ("Large", 9)])], T.REQUESTS_SCHEMA),
+        "deletion_requests": spark.createDataFrame([(1, 7, 2, None, T.T0 + dt.timedelta(days=1))], T.DELETIONS_SCHEMA),
+    }
+    for name, table in data.items():
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path), ServiceState(spark, str(tmp_path), str(tmp_path / "state"))

@@ -21,6 +21,15 @@ DATASETS_SCHEMA = "dataset_id bigint, name string, owner_id bigint, created_at t
 FILES_SCHEMA = (
     "file_id bigint, dataset_id bigint, user_id bigint, file_name string, uploaded_at timestamp, content string"
 )
+REQUESTS_SCHEMA = (
+    "request_id bigint, batch_id bigint, user_id bigint, submitted_at timestamp, "
+    "mappings array<struct<source_column: string, system_field: int>>"
+)
+COLUMNS_SCHEMA = (
+    "column_id bigint, batch_id bigint, source_name string, data_type string, sample_value string, "
+    "created_at timestamp, updated_at timestamp"
+)
+DELETIONS_SCHEMA = "request_id bigint, user_id bigint, batch_id bigint, dataset_id bigint, requested_at timestamp"
 
 
 def batches(spark, rows):

@@ -84,7 +84,7 @@ def test_deletion_job_recomputes_what_remains(spark):
     from tessera.operators import normalize as norm_op
     from tessera.operators import partials as partials_op
     from tessera.plans.jobs import process_deletion_requests
-    from tessera.plans.store import MetricStore
+    from tessera.plans.state import ServiceState
 
     fields = {"d": 8, "a": 9, "c": 6, "o": 7, "r": 11}
     rows = tables.stored_rows(spark, [
@@ -108,13 +108,13 @@ def test_deletion_job_recomputes_what_remains(spark):
                      ("batch_columns", columns), ("deletion_requests", requests),
                      ("datasets", tables.datasets(spark, [(10, 7), (20, 8)]))):
         df.write.parquet(f"{folder}/{name}.parquet")
-    store = MetricStore(spark, tempfile.mkdtemp(prefix="tessera-store-"))
-    outcomes = {r.request_id: (r.applied, r.reason) for r in process_deletion_requests(spark, folder, store).collect()}
+    state = ServiceState(spark, folder, tempfile.mkdtemp(prefix="tessera-state-"))
+    outcomes = {r.request_id: (r.applied, r.reason) for r in process_deletion_requests(state).collect()}
     assert outcomes == {1: (True, None), 2: (True, None), 3: (False, "not_owner")}
     remaining = norm_op.normalize_with_flags(rows.filter("batch_id = 1"), batches, maps)
     expected = finals_op.final_metrics(partials_op.partial_metrics(remaining))
-    got = store.finals()
+    got = state.finals
     assert got.filter(F.col("dataset_id") == 20).count() == 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    live_rows = store.live(spark.read.parquet(f"{folder}/upload_rows.parquet"))
-    assert sorted(r.batch_id for r in live_rows.collect()) == [1]
+    assert [r.batch_id for r in state.table("upload_rows").collect()] == [1]
+    assert {r.batch_id for r in state.table("column_mappings").collect()} == {1}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import ingest_job, jobs, metrics, oracle
-from tessera.plans.store import MetricStore
+from tessera.plans.state import ServiceState
 from tessera.sources.tables import Tables
 from tessera.streaming import jobs as streaming
 from tests.conftest import duck_for, folder
@@ -24,22 +24,23 @@ def small():
     return folder("sf0.001")
 
 
+def new_state(spark, folder):
+    return ServiceState(spark, folder, tempfile.mkdtemp(prefix="tessera-state-"))
+
+
 def test_metrics_job_and_rerun(spark, small):
-    store = MetricStore(spark, tempfile.mkdtemp(prefix="tessera-etl-"))
-    finals = jobs.run_batch_etl(spark, small, store)
-    t = Tables(spark, small)
-    affected = t.upload_batches.filter(F.col("status") == "Mapped").select("dataset_id").distinct()
-    expected = metrics.final_metrics(spark, small).join(affected, "dataset_id", "left_semi")
-    assert _same(finals, expected)
-    statuses = {r.status for r in store.current_batches(t.upload_batches).collect()}
-    assert "Mapped" not in statuses
-    assert jobs.run_batch_etl(spark, small, store).count() == 0
-    assert _same(store.finals(), expected)
+    state = new_state(spark, small)
+    finals = jobs.run_batch_etl(state)
+    affected = Tables(spark, small).upload_batches.filter(F.col("status") == "Mapped").select("dataset_id").distinct()
+    expected = metrics.final_metrics(spark, small)
+    assert _same(finals, expected.join(affected, "dataset_id", "left_semi"))
+    assert "Mapped" not in {r.status for r in state.upload_batches.collect()}
+    assert jobs.run_batch_etl(state).count() == 0
+    assert _same(state.finals, expected)
 
 
 def test_rebuild_uses_succeeded_only(spark, small):
-    store = MetricStore(spark, tempfile.mkdtemp(prefix="tessera-rebuild-"))
-    rebuilt = jobs.rebuild_all_metrics(spark, small, store)
+    rebuilt = jobs.rebuild_all_metrics(new_state(spark, small))
     assert _same(rebuilt, metrics.rebuild_finals_of_succeeded(Tables(spark, small)))
 
 
@@ -67,12 +68,17 @@ def test_ingest_matches_model_and_loads_once(spark):
     decisions = ingest_job.ingest_csv_uploads(spark, path, root)
     assert {r.file_id: r.reason for r in decisions.collect()} == _model_decisions(spark, path)
     accepted = decisions.filter("accepted")
-    batches = spark.read.parquet(f"{root}/upload_batches")
-    assert batches.count() == accepted.count()
-    rows = spark.read.parquet(f"{root}/upload_rows")
-    assert rows.count() == accepted.agg(F.sum("rows_loaded")).first()[0]
-    ingest_job.ingest_csv_uploads(spark, path, root)
-    assert spark.read.parquet(f"{root}/upload_batches").count() == accepted.count()
+    state = ServiceState(spark, path, root)
+
+    def added(name):
+        return state.table(name).count() - state.given[name].count()
+
+    assert added("upload_batches") == accepted.count()
+    assert added("upload_rows") == accepted.agg(F.sum("rows_loaded")).first()[0]
+    assert _same(ingest_job.ingest_csv_uploads(spark, path, root), decisions)
+    assert added("upload_batches") == accepted.count()
+    for name, key in (("upload_rows", "row_id"), ("upload_batches", "batch_id"), ("batch_columns", "column_id")):
+        assert state.table(name).groupBy(key).count().filter("count > 1").isEmpty()
 
 
 def test_streaming_ingest_equals_batch(spark):
@@ -101,28 +107,3 @@ def test_approximate_counts_within_five_percent(spark):
         got_c, got_o = approx[(dataset_id, month)]
         assert abs(got_c - customers) <= 0.05 * customers
         assert abs(got_o - orders) <= 0.05 * orders
-
-
-
-def test_store_replaces_batches_even_with_empty_result(spark):
-    """A batch recomputed with no partial rows loses its old rows; other batches keep theirs."""
-    import datetime as dt
-    from decimal import Decimal
-
-    from tessera.schema import PARTIAL_SCHEMA
-
-    store = MetricStore(spark, tempfile.mkdtemp(prefix="tessera-store-"))
-    day = dt.date(2024, 1, 1)
-    first = spark.createDataFrame(
-        [(1, 10, 0, None, day, Decimal("5"), None), (1, 11, 0, None, day, Decimal("7"), None)], PARTIAL_SCHEMA
-    )
-    both = spark.createDataFrame([(1, 10), (1, 11)], "dataset_id bigint, batch_id bigint")
-    store.replace_partials(first, both)
-    assert sorted(r.batch_id for r in store.partials().collect()) == [10, 11]
-    only_ten = spark.createDataFrame([(1, 10)], "dataset_id bigint, batch_id bigint")
-    store.replace_partials(spark.createDataFrame([], PARTIAL_SCHEMA), only_ten)
-    assert [(r.batch_id, r.sum_value) for r in store.partials().collect()] == [(11, Decimal("7.0000"))]
-    store.replace_finals(spark.createDataFrame([], "dataset_id bigint, metric_key int, bucket string, "
-                                               "period date, value decimal(20,4)"),
-                         spark.createDataFrame([(1,)], "dataset_id bigint"))
-    assert store.finals().count() == 0

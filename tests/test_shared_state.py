@@ -2,62 +2,27 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ingest, normalize
 from tessera.plans import catalogue, jobs
-from tessera.plans.store import MetricStore
-from tessera.sources.tables import Tables
 from tests import tables as T
 
-REQUESTS = (
-    "request_id bigint, batch_id bigint, user_id bigint, submitted_at timestamp,"
-    " mappings array<struct<source_column: string, system_field: int>>"
-)
-COLUMNS = (
-    "column_id bigint, batch_id bigint, source_name string, data_type string, sample_value string,"
-    " created_at timestamp, updated_at timestamp"
-)
-DELETIONS = "request_id bigint, user_id bigint, batch_id bigint, dataset_id bigint, requested_at timestamp"
-
-
-@pytest.fixture
-def service(spark, tmp_path):
-    """Two batches of one dataset; their amounts stand in two columns."""
-    rows = [(i, b, {"Day": "2024-03-01", "Small": "3", "Large": "300"}) for i, b in enumerate([1, 2])]
-    data = {
-        "datasets": T.datasets(spark, [(10, 7)]),
-        "upload_batches": T.batches(spark, [(1, 10, "Mapped"), (2, 10, "Succeeded")]),
-        "upload_rows": T.stored_rows(spark, rows),
-        "column_mappings": T.mappings(spark, [(b, c, f) for b in (1, 2) for c, f in (("Day", 8), ("Small", 9))]),
-        "batch_columns": spark.createDataFrame(
-            [(10 * b + i, b, c, "text", None, T.T0, T.T0) for b in (1, 2) for i, c in enumerate(["Day", "Small", "Large"])], COLUMNS
-        ),
-        "mapping_requests": spark.createDataFrame([(1, 1, 7, T.T0, [("Day", 8), ("Large", 9)])], REQUESTS),
-        "deletion_requests": spark.createDataFrame([(1, 7, 2, None, T.T0 + dt.timedelta(days=1))], DELETIONS),
-    }
-    for name, table in data.items():
-        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
-    return str(tmp_path), MetricStore(spark, str(tmp_path / "state"))
-
-
 def revenue(finals):
     return float(finals.filter("metric_key = 0").agg(F.sum("value")).first()[0] or 0)
 
 
-def test_new_mapping_and_deletion_reach_later_jobs(spark, service):
-    folder, store = service
-    assert revenue(jobs.run_batch_etl(spark, folder, store)) == 6
-    jobs.apply_mapping_requests(spark, folder, store)
-    assert revenue(jobs.run_batch_etl(spark, folder, store)) == 303
-    jobs.process_deletion_requests(spark, folder, store)
-    assert revenue(store.finals()) == 300
-    jobs.apply_mapping_requests(spark, folder, store)
-    assert revenue(jobs.run_batch_etl(spark, folder, store)) == 300
-    assert revenue(jobs.rebuild_all_metrics(spark, folder, store)) == 300
+def test_new_mapping_and_deletion_reach_later_jobs(service):
+    _, state = service
+    assert revenue(jobs.run_batch_etl(state)) == 6
+    jobs.apply_mapping_requests(state)
+    assert revenue(jobs.run_batch_etl(state)) == 303
+    jobs.process_deletion_requests(state)
+    assert revenue(state.finals) == 300
+    jobs.apply_mapping_requests(state)
+    jobs.run_batch_etl(state)
+    assert revenue(state.finals) == 300
+    assert revenue(jobs.rebuild_all_metrics(state)) == 300
 
 
 def test_reads_start_no_job_while_planned(spark):
@@ -96,13 +61,13 @@ def test_size_drift_and_freshness(spark, service):
 
 
 def test_batch_with_too_large_sum_fails_alone(spark, service):
-    folder, store = service
+    folder, state = service
     T.stored_rows(spark, [(60, 1, {"Day": "2024-03-01", "Small": "9" * 17})]).write.mode("append").parquet(
         f"{folder}/upload_rows.parquet"
     )
-    assert revenue(jobs.run_batch_etl(spark, folder, store)) == 3
-    state = {r.batch_id: (r.status, r.error_message) for r in store.tables(Tables(spark, folder)).upload_batches.collect()}
-    assert state == {1: ("Mapped", jobs.OVERSIZED), 2: ("Succeeded", None)}
+    assert revenue(jobs.run_batch_etl(state)) == 3
+    found = {r.batch_id: (r.status, r.error_message) for r in state.upload_batches.collect()}
+    assert found == {1: ("Mapped", jobs.OVERSIZED), 2: ("Succeeded", None)}
 
 
 def test_masked_rows_keep_all_but_personal_values(spark):
