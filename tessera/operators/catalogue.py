@@ -447,3 +447,51 @@ def decide_dataset_requests(requests: DataFrame) -> DataFrame:
     reason = F.coalesce(refused, F.when(F.col("within").isNull(), F.lit("quota")))
     decided = requests.join(within, "request_id", "left").withColumn("reason", reason)
     return decided.withColumn("accepted", F.col("reason").isNull()).drop("within")
+
+
+def batch_status_history(status_log: DataFrame, upload_rows: DataFrame) -> DataFrame:
+    """Each interval in which a batch kept a status, and the rows stored meanwhile.
+
+    Neighbouring log entries with the same status are one interval, which lasts until the batch's next
+    one begins. A batch's few starting times travel to its rows, so each row finds its interval without
+    meeting the others.
+    """
+    in_order = Window.partitionBy("batch_id").orderBy("changed_at", "event_id")
+    begins = ~F.col("status").eqNullSafe(F.lag("status").over(in_order))
+    steps = status_log.withColumn("begins", begins.cast("int")).withColumn("step", F.sum("begins").over(in_order).cast("int"))
+    intervals = steps.groupBy("batch_id", "step").agg(
+        F.max("status").alias("status"), F.min("changed_at").alias("valid_from"), F.count("*").alias("entries")
+    )
+    starts = intervals.groupBy("batch_id").agg(F.collect_list("valid_from").alias("starts"))
+    passed = F.size(F.filter("starts", lambda start: start <= F.col("created_at")))
+    stored = upload_rows.select("batch_id", "created_at").join(starts, "batch_id").withColumn("step", passed)
+    stored = stored.groupBy("batch_id", "step").agg(F.count("*").alias("stored"))
+    until = F.lead("valid_from").over(Window.partitionBy("batch_id").orderBy("step"))
+    return intervals.withColumn("valid_to", until).join(stored, ["batch_id", "step"], "left").select(
+        "batch_id", "step", "status", "valid_from", "valid_to", "entries", F.coalesce("stored", F.lit(0)).alias("stored_rows")
+    )
+
+
+def suggest_column_corrections(
+    mapping_requests: DataFrame, upload_batches: DataFrame, batch_columns: DataFrame
+) -> DataFrame:
+    """The closest column of its batch for each unknown column that a refused mapping request names.
+
+    Closest is the name with the fewest characters to insert, delete or replace, ignoring case, then
+    the smallest name. A name meets only the columns of its own batch, which has at most a hundred.
+    """
+    refused = validate_mapping_requests(mapping_requests, upload_batches, batch_columns).filter("error = 'unknown_column'")
+    asked = mapping_requests.join(refused.select("request_id"), "request_id", "left_semi")
+    asked = asked.select("request_id", "batch_id", F.explode("mappings.source_column").alias("source_column")).distinct()
+    columns = batch_columns.select("batch_id", "source_name").distinct()
+    edits = F.levenshtein(F.lower("source_column"), F.lower("source_name"))
+    best = F.min(F.struct(edits.alias("edits"), "source_name")).alias("best")
+    found = asked.filter("source_column <> ''").join(columns, "batch_id", "left").groupBy("request_id", "source_column", "batch_id").agg(best)
+    unknown = F.coalesce(F.col("best.edits") > 0, F.lit(True))
+    return found.filter(unknown).select(
+        "request_id",
+        "source_column",
+        "batch_id",
+        F.when(F.col("best.edits").isNotNull(), F.col("best.source_name")).alias("suggested_column"),
+        "best.edits",
+    )

@@ -148,6 +148,11 @@ def parse_stored_rows(upload_rows: DataFrame, upload_batches: DataFrame) -> Data
     )
 
 
+def is_named(key: Column, names: str) -> Column:
+    """Whether a stored key is among the lower-cased ``names``, as it is or after the cleaning of column names."""
+    return F.array_contains(names, F.lower(key)) | F.array_contains(names, F.lower(sanitize_column_name(key)))
+
+
 def mask_personal_fields(upload_rows: DataFrame, column_mappings: DataFrame) -> DataFrame:
     """Stored rows with null in place of names, emails, phones and birth dates.
 
@@ -161,12 +166,8 @@ def mask_personal_fields(upload_rows: DataFrame, column_mappings: DataFrame) ->
         .agg(F.collect_set(F.lower("source_column")).alias("personal"))
     )
     rows = upload_rows.join(personal, "batch_id", "left").withColumn("stored", parse_row_json(F.col("row_json")))
-
-    def is_personal(key: Column) -> Column:
-        return F.array_contains("personal", F.lower(key)) | F.array_contains("personal", F.lower(sanitize_column_name(key)))
-
     values = F.when(
-        F.col("personal").isNotNull(), F.transform_values("stored", lambda k, v: F.when(~is_personal(k), v))
+        F.col("personal").isNotNull(), F.transform_values("stored", lambda k, v: F.when(~is_named(k, "personal"), v))
     ).otherwise(F.col("stored"))
 
     def present(column: str) -> Column:

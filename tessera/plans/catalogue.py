@@ -123,3 +123,15 @@ def create_datasets(requests: DataFrame) -> DataFrame:
         F.col("requested_at").alias("updated_at"),
     ).write.parquet(new_state_dir(spark, "datasets-created"))
     return decided.select("request_id", "user_id", "accepted", "reason")
+
+
+def batch_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each batch stayed in each status, and the rows stored meanwhile."""
+    t = Tables(spark, folder)
+    return cat.batch_status_history(t.batch_status_log, t.upload_rows)
+
+
+def suggest_column_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest real column for each unknown one in the refused mapping requests."""
+    t = Tables(spark, folder)
+    return cat.suggest_column_corrections(t.mapping_requests, t.upload_batches, t.batch_columns)

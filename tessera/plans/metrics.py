@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import finals as finals_op
 from tessera.operators import normalize as norm_op
+from tessera.operators import orders
 from tessera.operators import partials as partials_op
 from tessera.operators import reads
 from tessera.operators.mapping import mapping_lookup as lookup_op
@@ -300,6 +301,25 @@ def mask_personal_fields(spark: SparkSession, folder: str) -> DataFrame:
     return masked.select("row_id", "batch_id", "values", "masked")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read several times to the shared storage, so that rows are normalised once."""
+    path = new_state_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories that the same orders hold, per dataset."""
+    bought = _norm(Tables(spark, folder)).filter("order_id is not null and product_category is not null")
+    return orders.categories_bought_together(_stored(bought.select("dataset_id", "order_id", "product_category").distinct(), "bought"))
+
+
+def suspicious_amounts(spark: SparkSession, folder: str, factor: int = orders.SUSPICIOUS_FACTOR) -> DataFrame:
+    """Rows whose amount is out of all proportion to their dataset's median."""
+    amounts = _norm(Tables(spark, folder)).filter("order_amount is not null")
+    return orders.suspicious_amounts(_stored(amounts.select("row_id", "dataset_id", "batch_id", "order_amount"), "amounts"), factor)
+
+
 def rebuild_finals_of_succeeded(t: Tables) -> DataFrame:
     """Finals of every dataset computed from Succeeded batches only."""
     return finals_op.final_metrics(_partials(t, statuses=(SUCCEEDED,))).select(*FINAL_COLUMNS)

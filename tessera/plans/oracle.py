@@ -38,6 +38,9 @@ DEPENDS_ON = {
     "affected_slices": ["partial_metrics"],
     "final_metrics_incremental": ["partial_metrics"],
     "late_row_impact": ["normalized_with_flags"],
+    "categories_bought_together": ["normalized_with_flags"],
+    "suspicious_amounts": ["normalized_with_flags"],
+    "exact_active_customers": ["normalized_with_flags"],
     "repeated_order_revenue": ["normalized_with_flags"],
     "batch_details": ["batch_columns_nested"],
     "upload_history": ["batch_columns_nested"],
@@ -49,7 +52,9 @@ DEPENDS_ON = {
 }
 
 # Building blocks that are not queries of their own.
-_BLOCKS = {"raw_field_values", "normalized_with_flags", "owned_finals", "batch_columns_nested", "file_lines"}
+_BLOCKS = {
+    "raw_field_values", "normalized_with_flags", "owned_finals", "batch_columns_nested", "file_lines", "exact_active_customers",
+}
 
 
 def _text(name: str) -> str:

@@ -18,6 +18,9 @@ SERVICE_TABLES = (
     "upload_files",
     "mapping_requests",
     "deletion_requests",
+    "erasure_requests",
+    "batch_status_log",
+    "metric_values",
     "system_fields",
     "metric_keys",
 )
