@@ -210,10 +210,15 @@ def normalization_quality(
     exploded = both.select("batch_id", F.explode(entries).alias("e")).filter(
         F.col("e.source_column").isNotNull()
     )
-    counts = exploded.groupBy("batch_id", "e.system_field", "e.source_column").agg(
+    counted = exploded.groupBy("batch_id", "e.system_field").agg(
         F.count_if(F.col("e.present")).alias("raw_present"),
         F.count_if(F.col("e.parsed")).alias("parsed"),
     )
+    # Every mapped field of every active batch has a row, also where the batch has no stored rows.
+    mapped = F.array(*[F.struct(F.lit(c).alias("system_field"), F.col(lookup_column(c)).alias("source_column")) for c in READ_FIELDS])
+    plan = mapping_lookup(column_mappings).join(active_batches(upload_batches), "batch_id", "left_semi")
+    plan = plan.select("batch_id", F.inline(mapped)).filter("source_column is not null")
+    counts = plan.join(counted, ["batch_id", "system_field"], "left").fillna(0, ["raw_present", "parsed"])
     profile = batch_columns.groupBy("batch_id", "source_name").agg(
         F.min("data_type").alias("profiled_type")
     )

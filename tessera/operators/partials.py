@@ -13,7 +13,7 @@ month"; that group is aggregated once and emitted under all three keys afterward
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import to_value
@@ -158,6 +158,15 @@ def emitted_partials(groups: DataFrame, metrics: tuple[int, ...] = STAGE_ONE_MET
     )
 
 
+def without_oversized(partials: DataFrame) -> DataFrame:
+    """``partials`` (made with ``flag_oversized``) without the batches that have a sum too large for a metric value.
+
+    One impossible amount so leaves out its own batch, and not the dashboards of everyone else.
+    """
+    of_batch = F.bool_or("oversized").over(Window.partitionBy("dataset_id", "batch_id"))
+    return partials.withColumn("oversized", of_batch).filter("not oversized").drop("oversized")
+
+
 def partial_metrics_legacy(norm: DataFrame) -> DataFrame:
     """The older stage one: row counts per month for every metric, undated rows dropped.
 

@@ -51,9 +51,10 @@ def _partials(t: Tables, statuses=ACTIVE_STATUSES) -> DataFrame:
 
 
 def _finals(t: Tables, *metrics: int) -> DataFrame:
-    """Final rows of the given metrics, or of all."""
+    """Final rows of the given metrics, or of all. Batches with impossible amounts have no part in them."""
     wanted = metrics or partials_op.STAGE_ONE_METRICS
-    return finals_op.final_metrics(partials_op.partial_metrics(_norm(t), metrics=wanted))
+    partials = partials_op.partial_metrics(_norm(t), flag_oversized=True, metrics=wanted)
+    return finals_op.final_metrics(partials_op.without_oversized(partials))
 
 
 def mapping_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,15 +117,14 @@ def _newest_active_batches(t: Tables) -> DataFrame:
 def affected_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Slices touched by each dataset's newest active batch."""
     t = Tables(spark, folder)
-    partials = _partials(t)
-    newest = _newest_active_batches(t)
-    return partials_op.affected_slices(partials.join(newest, ["dataset_id", "batch_id"], "left_semi"))
+    norm = norm_op.normalize_batches(t.upload_rows, _newest_active_batches(t), t.column_mappings)
+    return partials_op.affected_slices(partials_op.partial_metrics(norm))
 
 
 def final_metrics_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Prior finals without each dataset's newest batch, upserted with that batch's slices."""
     t = Tables(spark, folder)
-    partials = _partials(t)
+    partials = _stored(_partials(t), "partials")
     newest = _newest_active_batches(t)
     prior = finals_op.final_metrics(partials.join(newest, ["dataset_id", "batch_id"], "left_anti"))
     slices = partials_op.affected_slices(partials.join(newest, ["dataset_id", "batch_id"], "left_semi"))

@@ -17,11 +17,20 @@ entries AS (
         (12, l.product_category_col, coalesce(r.raw_product_category, '') <> '', n.product_category IS NOT NULL)
     ) f(system_field, source_column, present, parsed)
     WHERE f.source_column IS NOT NULL
+), mapped AS (
+    SELECT l.batch_id, f.system_field, f.source_column
+    FROM l JOIN upload_batches b ON b.batch_id = l.batch_id AND b.status IN ('Mapped', 'Succeeded'),
+    LATERAL (VALUES
+        (3, l.gender_col), (5, l.age_col), (6, l.customer_id_col), (7, l.order_id_col), (8, l.order_date_col),
+        (9, l.order_amount_col), (10, l.order_status_col), (11, l.region_col), (12, l.product_category_col)
+    ) f(system_field, source_column)
+    WHERE f.source_column IS NOT NULL
 ), counts AS (
-    SELECT batch_id, system_field, source_column,
-        count(*) FILTER (WHERE present) AS raw_present,
-        count(*) FILTER (WHERE parsed) AS parsed
-    FROM entries GROUP BY batch_id, system_field, source_column
+    SELECT m.batch_id, m.system_field, m.source_column,
+        count(*) FILTER (WHERE e.present) AS raw_present,
+        count(*) FILTER (WHERE e.parsed) AS parsed
+    FROM mapped m LEFT JOIN entries e USING (batch_id, system_field)
+    GROUP BY m.batch_id, m.system_field, m.source_column
 ), prof AS (
     SELECT batch_id, source_name, min(data_type) AS profiled_type FROM batch_columns GROUP BY batch_id, source_name
 )

@@ -11,6 +11,7 @@ from tessera.plans import ingest_job, jobs, metrics, oracle
 from tessera.plans.state import ServiceState
 from tessera.sources.tables import Tables
 from tessera.streaming import jobs as streaming
+from tests import tables as T
 from tests.conftest import duck_for, folder
 from tests.test_upload_checks import validate
 
@@ -107,3 +108,31 @@ def test_approximate_counts_within_five_percent(spark):
         got_c, got_o = approx[(dataset_id, month)]
         assert abs(got_c - customers) <= 0.05 * customers
         assert abs(got_o - orders) <= 0.05 * orders
+
+
+def test_stream_remembers_what_it_counted(spark, tmp_path):
+    """Several epochs, a restart, late rows, and rows that come twice."""
+
+    def rows(*lines):
+        return T.stored_rows(spark, [(i, b, {"Day": "2024-03-01", "Who": who, "Order": o, "Sum": s, "Area": "North"}) for i, b, who, o, s in lines])
+
+    fields = (("Day", 8), ("Who", 6), ("Order", 7), ("Sum", 9), ("Area", 11))
+    T.batches(spark, [(1, 10, "Mapped"), (2, 10, "Mapped")]).write.parquet(f"{tmp_path}/upload_batches.parquet")
+    T.mappings(spark, [(b, c, f) for b in (1, 2) for c, f in fields if (b, f) != (2, 6)]).write.parquet(f"{tmp_path}/column_mappings.parquet")
+    path, root = f"{tmp_path}/upload_rows.parquet", f"{tmp_path}/stream"
+
+    def land(table):
+        table.coalesce(1).write.mode("append").parquet(path)
+
+    def expected():
+        once = spark.read.parquet(path).dropDuplicates(["row_id"])
+        t = Tables(spark, str(tmp_path))
+        norm = metrics.norm_op.normalize_with_flags(once, t.upload_batches, t.column_mappings)
+        return metrics.finals_op.final_metrics(metrics.partials_op.partial_metrics(norm))
+
+    land(rows((1, 1, "a", "o1", "1.00004"), (2, 1, "b", "o1", "2.00004")))
+    land(rows((3, 1, "a", "o2", "4"), (4, 2, "a", "o1", "8")))
+    assert _same(streaming.stream_batch_etl(spark, str(tmp_path), root, max_files_per_trigger=1), expected())
+    land(rows((2, 1, "b", "o1", "2.00004"), (5, 2, "b", "o1", "16"), (6, 1, None, None, "32.00004")))
+    assert _same(streaming.stream_batch_etl(spark, str(tmp_path), root), expected())
+    assert _same(streaming.stream_batch_etl(spark, str(tmp_path), root), expected())

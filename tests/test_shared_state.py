@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ingest, normalize
-from tessera.plans import catalogue, jobs
+from tessera.plans import catalogue, jobs, metrics
 from tests import tables as T
 
 def revenue(finals):
@@ -70,6 +71,35 @@ def test_batch_with_too_large_sum_fails_alone(spark, service):
     assert found == {1: ("Mapped", jobs.OVERSIZED), 2: ("Succeeded", None)}
 
 
+def test_too_large_sum_leaves_other_dashboards_alone(spark, service):
+    folder, _ = service
+    T.stored_rows(spark, [(60, 1, {"Day": "2024-03-01", "Small": "9" * 17})]).write.mode("append").parquet(
+        f"{folder}/upload_rows.parquet"
+    )
+    assert [float(r.total_revenue) for r in metrics.kpi_summary(spark, folder).collect()] == [3]
+
+
+def test_quality_report_lists_batches_without_rows(spark, service):
+    folder, _ = service
+    T.batches(spark, [(5, 10, "Mapped"), (6, 10, "Pending")]).write.mode("append").parquet(f"{folder}/upload_batches.parquet")
+    T.mappings(spark, [(5, "Sum", 9), (6, "Sum", 9)]).write.mode("append").parquet(f"{folder}/column_mappings.parquet")
+    found = {(r.batch_id, r.system_field): (r.raw_present, r.parsed, r.rejected) for r in metrics.normalization_quality_report(spark, folder).collect()}
+    assert found == {(1, 8): (1, 1, 0), (1, 9): (1, 1, 0), (2, 8): (1, 1, 0), (2, 9): (1, 1, 0), (5, 9): (0, 0, 0)}
+
+
+def test_illegal_values_stop_a_run(spark, service, monkeypatch):
+    _, state = service
+    with pytest.raises(Exception, match="(?i)assert|is not true"):
+        with state.run() as run:
+            run.set_status(spark.createDataFrame([(1, "Odd", None)], "batch_id bigint, status string, error_message string"))
+    empty = "dataset_id bigint, batch_id bigint, metric_key int, bucket string, period date, sum_value decimal(20,4), count_value bigint"
+    row = spark.createDataFrame([(10, 1, 0, None, None, None, None, False)], f"{empty}, oversized boolean")
+    monkeypatch.setattr(jobs.partials_op, "partial_metrics", lambda *args, **more: row)
+    with pytest.raises(Exception, match="(?i)assert|is not true"):
+        jobs.refresh_metrics(state)
+    assert state.record()["number"] == 0
+
+
 def test_masked_rows_keep_all_but_personal_values(spark):
     rows = T.stored_rows(spark, [(1, 1, {"E-Mail (work)": "a@b.c", "NAME": "", "Note": "Ann", "Phone": None}), (2, 2, {"Name": "Ann"})])
     mapped = T.mappings(spark, [(1, "E-Mail work", 1), (1, "name", 0), (1, "Phone", 2), (1, "Note", 11), (2, "Name", 12)])
