@@ -29,6 +29,10 @@ def fold(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5, F.lit(0)).cast("int")
 
 
+# Folders of the working tables that this process has written.
+WRITTEN: list[str] = []
+
+
 def working_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.
 
@@ -36,6 +40,7 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
     several times do not compute it again.
     """
     path = new_state_dir(df.sparkSession, name)
+    WRITTEN.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -43,14 +48,31 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
 def bucketed_table(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
     """Like :func:`working_table`, with the rows kept by ``column``: grouping by it needs no shuffle."""
     path = new_state_dir(df.sparkSession, name)
+    WRITTEN.append(path)
     table = f"{name}_{path[-12:]}"
     df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)
 
 
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove working tables of this process and empty the list. Results that depend on them can't be computed any more."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` written with ``_row``, a number of each row that stays the same however often it is read."""
-    return working_table(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    """``docs`` written with ``_row``, a number of each row that stays the same however often it is read.
+
+    A column of that name is put aside; :func:`unnumbered` brings it back.
+    """
+    kept = docs.withColumnRenamed("_row", "_given_row")
+    return working_table(kept.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def unnumbered(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of :func:`numbered` with the ``columns`` they had before."""
+    return rows.drop("_row").withColumnRenamed("_given_row", "_row").select(columns)
 
 
 def running_total(

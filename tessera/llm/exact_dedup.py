@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import number_rows, numbered, read_documents, without_ids, working_table
+from tessera.llm.common import number_rows, numbered, read_documents, unnumbered, without_ids, working_table
 
 BLOCK_BYTES = 8192
 
@@ -105,7 +105,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     rows = numbered(docs, "copies-rows")
     dropped = working_table(_row_copies(rows).filter(~F.col("kept")).select(F.col("row").alias("_dropped")), "copies")
-    return without_ids(rows, dropped, "_row").drop("_row")
+    return unnumbered(without_ids(rows, dropped, "_row"), docs.columns)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import fold, read_documents, slices, without_ids, working_table
+from tessera.llm.common import fold, numbered, read_documents, slices, unnumbered, without_ids, working_table
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -120,14 +120,16 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
 def drop_unidentified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``docs`` without the rows whose text is in none of the languages that ``docs`` itself shows.
 
-    Rows without doc_id stay. A table without any lang is returned as it is.
+    Rows are told apart by a number of their own, so they may share doc_id or have none. A table
+    without any lang is returned as it is.
     """
     profiles = learn_profiles(docs)
     if not profiles:
         return docs
-    found = identify(docs, profiles)
+    rows = numbered(docs, "language-rows")
+    found = identify(rows.select(F.col("_row").alias("doc_id"), "text"), profiles)
     rejected = found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(F.col("doc_id").alias("_id"))
-    return without_ids(docs, working_table(rejected, "language-rejected"))
+    return unnumbered(without_ids(rows, working_table(rejected, "language-rejected"), "_row"), docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

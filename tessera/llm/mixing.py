@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tessera.llm.common import WORD, numbered, read_documents, running_total, slices, working_table
+from tessera.llm.common import WORD, numbered, read_documents, running_total, slices, unnumbered, working_table
 
 BLOCK_WORDS = 1024
 OUTPUT_SHARDS = 16
@@ -89,7 +90,9 @@ def draw_slots(spark: SparkSession, plan: list[Quota], block_words: int, shards:
         if quota.size == 0:
             continue
         blocks = -(-quota.size // block_words)
-        slots = min(MOST_REPEATS * blocks, -(-round(quota.target) // block_words) + 1)
+        # Each round may meet the source's short last block early, and then needs another one.
+        missing = MOST_REPEATS * (blocks * block_words - quota.size)
+        slots = min(MOST_REPEATS * blocks, -(-(round(quota.target) + missing) // block_words))
         dealt = np.random.default_rng([seed, quota.number]).multinomial(slots, np.full(shards, 1 / shards))
         first = np.cumsum(dealt) - dealt
         step = 1 << 16
@@ -198,7 +201,8 @@ def take_words(docs: DataFrame) -> DataFrame:
     spans = _row_spans(rows).filter("spans is not null").select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
     turns = rows.join(spans, "_row").withColumn("_turn", F.explode(F.array_distinct(F.col("_spans.turn"))))
     word = re.compile(WORD)
-    names = docs.columns
+    given = [f for f in rows.schema if f.name != "_row"]
+    names = [f.name for f in given]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -213,7 +217,7 @@ def take_words(docs: DataFrame) -> DataFrame:
                 columns["n_chars"] = pa.array(map(len, texts), part.column("n_chars").type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return turns.mapInArrow(cut, docs.schema)
+    return unnumbered(turns.mapInArrow(cut, StructType(given)), docs.columns)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

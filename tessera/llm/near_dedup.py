@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import marked, numbered, read_documents, slices, without_ids, working_table
+from tessera.llm.common import marked, numbered, read_documents, slices, unnumbered, without_ids, working_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -309,7 +309,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     rows = numbered(docs, "near-rows")
     dropped = working_table(_row_classes(rows).filter(~F.col("kept")).select(F.col("_row").alias("_dropped")), "near-dropped")
-    return without_ids(rows, dropped, "_row").drop("_row")
+    return unnumbered(without_ids(rows, dropped, "_row"), docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

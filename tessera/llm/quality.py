@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.llm.common import read_documents, slices, working_table
+from tessera.llm.common import numbered, read_documents, slices, unnumbered, working_table
 
 WINDOW = 5
 MOST_DOCUMENTS = 30  # of a host that may share a line
@@ -72,7 +72,7 @@ def _line_facts(text: str) -> tuple[int, list[dict]]:
 
 
 def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per row of ``docs`` with its counts and its lines; null texts count as empty."""
+    """One row per row of ``docs``, numbered by ``_row``, with its counts and its lines; null texts count as empty."""
     names = StructType.fromDDL(STATISTICS).fieldNames()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        F.col("_row").alias("row"),
         F.col("doc_id").cast("long"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         "text",
@@ -128,7 +128,13 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     (under ten words, or over 20% of the words in repeated five-word windows), n_left (words
     outside shared lines), shared (hashes of the shared lines) and kept. A document that passes
     is rejected if shared lines leave it fewer than ten words or less than a fifth of its words.
+    Rows that share doc_id, or have none, are judged apart. An empty table gives an empty result.
     """
+    return _judge_rows(docs.withColumn("_row", F.monotonically_increasing_id()), host).drop("row")
+
+
+def _judge_rows(docs: DataFrame, host: str = "source") -> DataFrame:
+    """:func:`judge` of rows numbered by ``_row``, with that number as ``row``."""
     rows = working_table(text_statistics(docs, host), "quality")
     lines = rows.select("row", "host", F.explode("lines").alias("line")).select(
         "row", "host", F.col("line.hash").alias("hash"), F.col("line.words").alias("words")
@@ -142,6 +148,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     left = F.greatest(F.col("n_words") - F.coalesce("removed", F.lit(0)), F.lit(0))
     depleted = (left < LEAST_WORDS) | (left < LEAST_SHARE * F.col("n_words"))
     return rows.join(found, "row", "left").select(
+        "row",
         "doc_id",
         "n_words",
         "word_chars",
@@ -158,24 +165,25 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
 def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` without rejected documents and without the lines that its host's documents share.
 
-    All columns stay; rows without doc_id are judged but cannot be told apart, so they stay whole.
+    All columns stay, whatever their names. Rows that share doc_id, or have none, are told apart.
     """
-    verdict = judge(docs, host).select(F.col("doc_id").alias("_id"), "kept", "shared").filter(~F.col("kept") | F.col("shared").isNotNull())
-    known = docs.join(verdict, docs["doc_id"] == verdict["_id"], "left").filter("kept is null or kept")
-    names = docs.columns
+    rows = numbered(docs, "quality-rows")
+    verdict = _judge_rows(rows, host).select(F.col("row").alias("_row"), F.col("kept").alias("_kept"), F.col("shared").alias("_shared"))
+    known = rows.join(verdict, "_row").filter("_kept")
+    given = [f for f in rows.schema if f.name != "_row"]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = []
-            for text, shared in zip(part.column("text").to_pylist(), part.column("shared").to_pylist()):
+            for text, shared in zip(part.column("text").to_pylist(), part.column("_shared").to_pylist()):
                 if text and shared:
                     gone = set(shared)
                     text = "\n".join(x for x in text.split("\n") if line_hash(x.encode("utf-8", "replace").split()) not in gone)
                 texts.append(text)
-            columns = {c: part.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
+            columns = {f.name: part.column(f.name) for f in given} | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return known.mapInArrow(remove, docs.schema)
+    return unnumbered(known.mapInArrow(remove, StructType(given)), docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
