@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,3 +157,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(int(start), int(end - start))
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
