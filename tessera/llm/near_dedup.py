@@ -1,7 +1,9 @@
 """Near duplicates: Jaccard similarity of five-word shingles, found by a MinHash LSH forest.
 
-Each text has a MinHash value sequence for each of several trees. Texts whose sequences in some tree
-share a prefix are candidates; how short it may be follows from the wanted recall. The shingles of all
+Each text has a MinHash value sequence for each of several trees. The sequences of a tree, in order,
+are a prefix trie. A text starts with its whole sequence in every tree and shortens the prefix where
+that brings the fewest more texts for the recall it adds, until a similar text is found as surely as
+wanted; texts below the prefixes it ends with are its candidates. The shingles of all
 candidates are compared exactly: those of few texts pair by pair, those of large families block by
 block, where only counts and connections leave a task and not every pair. Texts that verified links
 connect form a class; equal texts are one node, so copies add no pairs.
@@ -23,7 +25,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 20
 DEPTH = 8
-RECALL = 0.995
+RECALL = 0.9975
 MOST_PAIRED = 16  # texts with a common prefix that are compared pair by pair
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1_000_000
@@ -32,14 +34,29 @@ SEED = 11
 KNOWN_WORDS = 150_000
 
 
-def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
-    """Shorten the prefix until two texts of this similarity share one in some tree often enough."""
+def even_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
+    """The longest prefix that finds texts of this similarity often enough if all trees use the same."""
     length = depth
     while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
         length -= 1
     return length
 
 
+def prefix_lengths(sizes: np.ndarray, shortest: int, similarity: float = SIMILARITY, recall: float = RECALL) -> np.ndarray:
+    """The prefix length with which each text is matched in each tree.
+
+    ``sizes`` (text, tree, length from ``shortest`` on) tells how many texts share a text's prefix.
+    """
+    missed = np.log1p(-(similarity ** np.arange(shortest, shortest + sizes.shape[2])))
+    price = (sizes[:, :, :-1] - sizes[:, :, 1:]) / np.diff(missed)
+    price = np.concatenate([np.full((*sizes.shape[:2], 1), np.inf), price], 2)
+    at = np.full(sizes.shape[:2], sizes.shape[2] - 1)
+    while len(unsure := np.flatnonzero((missed[at].sum(1) > np.log(1 - recall)) & at.any(1))):
+        step = np.take_along_axis(price[unsure], at[unsure][:, :, None], 2)[:, :, 0]
+        at[unsure, step.argmin(1)] -= 1
+    return at + shortest
+
+
 class WordHashes(dict):
     """64-bit hashes of words, forgotten when there are many."""
 
@@ -92,24 +109,54 @@ def text_digest():
     return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
 
 
-def candidates(signed: DataFrame, trees: int = TREES, depth: int = DEPTH, prefix: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """All pairs of different texts that share a prefix in some tree.
+def matched_nodes(signed: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
+    """The trie nodes with which texts are matched, with all texts below them.
 
-    Returns pairs (a, b) of digests, and families (digest, family): texts that large groups with a
-    common prefix connect. Every two texts of a family are candidates and not among the pairs.
+    Returns digest, node, size (texts below the node) and least (the smallest digest of these).
     """
-    prefix = 4 * (prefix or shortest_prefix(trees=trees, depth=depth))
-    leaf = f"xxhash64(tree, substring(signature, tree * {4 * depth} + 1, {prefix}))"
+    shortest = max(1, even_prefix(similarity, trees=trees, depth=depth) - 1)
+    signed = working_table(
+        signed.filter("signature is not null").groupBy("digest").agg(F.first("signature").alias("signature")), "signed-texts"
+    )
     leaves = (
-        signed.filter("signature is not null")
-        .groupBy("digest")
-        .agg(F.first("signature").alias("signature"))
-        .select("digest", "signature", F.explode(F.expr(f"sequence(0, {trees - 1})")).alias("tree"))
-        .select("digest", F.expr(leaf).alias("leaf"))
+        signed.select("digest", "signature", F.explode(F.expr(f"sequence(0, {trees - 1})")).alias("tree"))
+        .select("digest", "tree", F.expr(f"substring(signature, tree * {4 * depth} + 1, {4 * depth})").alias("label"))
+        .withColumn("top", F.expr(f"xxhash64(tree, substring(label, 1, {4 * shortest}))"))
+    )
+    # most texts are alone below their shortest prefix, and need no place in the trie
+    tops = working_table(leaves.groupBy("top").count().filter("count > 1").select("top"), "trie-tops")
+    held = marked(leaves, tops, "top").filter("_marked").join(tops, "top", "left_semi")
+    # in order, texts below a node lie together, and are counted before they are shuffled
+    tries = working_table(held.select("digest", "tree", "label").orderBy("tree", "label", "digest"), "tries")
+    nodes = tries.select("digest", "tree", "label", F.explode(F.expr(f"sequence({shortest}, {depth})")).alias("length")).select(
+        "digest", "tree", "length", F.expr("xxhash64(tree, substring(label, 1, 4 * length))").alias("node")
     )
-    leaves = working_table(leaves, "leaves")
-    groups = leaves.groupBy("leaf").agg(F.count("*").alias("size"), F.min("digest").alias("least")).filter("size > 1")
-    shared = working_table(leaves.join(groups, "leaf"), "leaves-shared")
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("digest").alias("least")).filter("size > 1")
+    nodes = working_table(nodes.join(sizes, "node"), "trie-nodes")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("own")
+            text = np.repeat(np.arange(batch.num_rows), own.value_lengths().to_numpy())
+            tree, length, size, node = (own.flatten().field(c).to_numpy() for c in ("tree", "length", "size", "node"))
+            sizes = np.ones((batch.num_rows, trees, depth - shortest + 1))
+            sizes[text, tree, length - shortest] = size
+            taken = prefix_lengths(sizes, shortest, similarity)[text, tree] == length
+            yield pa.RecordBatch.from_arrays([pa.array(node[taken])], ["node"])
+
+    # a text has at most one node for each tree and length
+    by_text = nodes.groupBy("digest").agg(F.collect_list(F.struct("tree", "length", "size", "node")).alias("own"))
+    chosen = working_table(by_text.select("own").mapInArrow(choose, "node bigint").distinct(), "trie-chosen")
+    return nodes.join(chosen, "node", "left_semi").select("digest", "node", "size", "least")
+
+
+def candidates(signed: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """All pairs of different texts of which one is matched with the other in some tree.
+
+    Returns pairs (a, b) of digests, and families (digest, family): texts that large groups with a
+    common prefix connect. Every two texts of a family are candidates and not among the pairs.
+    """
+    shared = working_table(matched_nodes(signed, similarity), "leaves-shared")
 
     large = shared.filter(F.col("size") > MOST_PAIRED).select(F.col("digest").alias("a"), F.col("least").alias("b"))
     joined = connect(large.filter("a <> b"))
@@ -119,7 +166,7 @@ def candidates(signed: DataFrame, trees: int = TREES, depth: int = DEPTH, prefix
     )
     pairs = (
         shared.filter(F.col("size") <= MOST_PAIRED)
-        .groupBy("leaf")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list("digest")).alias("own"))
         .select(F.explode(F.expr("flatten(transform(own, (a, i) -> transform(slice(own, i + 2, size(own)), b -> struct(a, b))))")).alias("pair"))
         .select(F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
@@ -280,7 +327,7 @@ def _row_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     One row of each class stays: the first of those with the smallest doc_id.
     """
     signed = working_table(signatures(docs), "signatures")
-    pairs, families = candidates(signed)
+    pairs, families = candidates(signed, similarity)
     links = working_table(verify(docs, working_table(pairs, "pairs"), similarity), "near-links")
     within = working_table(family_links(docs, families, similarity), "family-links")
     ends = links.select(F.explode(F.array("a", "b")).alias("digest"), F.lit(1).cast("long").alias("links"))
