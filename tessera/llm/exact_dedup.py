@@ -1,9 +1,9 @@
 """Exact duplicates by deterministic block naming.
 
-Each text is cut into blocks of a fixed size. The distinct blocks are put in order and numbered,
-so that a block has an integer name; then neighbouring names are paired and the distinct pairs
-numbered, again and again, until one name stands for the whole text. Two texts of equal block
-count have the same name exactly if they are equal.
+Each text is cut into blocks of a fixed size. The distinct blocks, byte for byte, are put in order
+and numbered, so that a block has an integer name; then neighbouring names are paired and the distinct
+pairs numbered, again and again, until one name stands for the whole text. Two texts of equal block
+count have the same name exactly if they are equal: no digest takes part, so none can collide.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import number_rows, numbered, read_documents, unnumbered, without_ids, working_table
+from tessera.llm.common import numbered, read_documents, unnumbered, without_ids, working_table
 
-BLOCK_BYTES = 8192
+BLOCK_BYTES = 512
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -30,15 +30,18 @@ def lower_ascii(text: Column) -> Column:
 
 
 def _with_names(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Give each distinct ``key`` an integer and put it on the rows as ``name``."""
-    distinct = working_table(rows.select(*key).distinct(), "names-keys")
-    numbered = number_rows(distinct.withColumn("_all", F.lit(0)), ["_all"], key, "name").drop("_all")
-    same = [rows[k].eqNullSafe(numbered[k]) for k in key]
-    return rows.join(numbered, same).select(*(rows[c] for c in rows.columns if c not in key), "name")
+    """Give each distinct ``key`` an integer and put it on the rows as ``name``.
+
+    Each partition sorts and numbers its own keys; the numbers are written, so they stay as they are.
+    """
+    ordered = rows.select(*key).distinct().sortWithinPartitions(*key)
+    names = working_table(ordered.withColumn("name", F.monotonically_increasing_id()), "names-keys")
+    same = [rows[k].eqNullSafe(names[k]) for k in key]
+    return rows.join(names, same).select(*(rows[c] for c in rows.columns if c not in key), "name")
 
 
 def name_texts(rows: DataFrame) -> DataFrame:
-    """One integer name for each row of ``rows`` (row, blocks: digests of the text's blocks).
+    """One integer name for each row of ``rows`` (row, blocks: the text's bytes in blocks).
 
     Returns row, length (number of blocks) and name. Only texts that still have several names
     take part in the next round, so long texts cost rounds but few rows.
@@ -78,7 +81,7 @@ def _row_copies(numbered_docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Dat
     )
     cut = F.expr(
         f"transform(sequence(0, greatest(octet_length(body) - 1, 0) div {block_bytes}),"
-        f" i -> unhex(sha2(substring(body, cast(i * {block_bytes} + 1 as int), {block_bytes}), 256)))"
+        f" i -> substring(body, cast(i * {block_bytes} + 1 as int), {block_bytes}))"
     )
     rows = working_table(body.select("row", "doc_id", F.sha2("body", 256).alias("text_sha256"), cut.alias("blocks")), "texts")
     names = working_table(rows.drop("blocks").join(name_texts(rows.select("row", "blocks")), "row"), "texts-named")
