@@ -106,22 +106,16 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     return rows.mapInArrow(measure, STATISTICS)
 
 
-def shared_lines(statistics: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
-    """Lines of any length that more than ``most`` different documents of a host hold.
+def shared_lines(statistics: DataFrame, most: int = MOST_DOCUMENTS, copies: bool = True) -> DataFrame:
+    """Lines of any length that more than ``most`` documents of a host hold.
 
-    Copies of a text count as one document, so a text is not rejected for having been copied.
+    Without ``copies``, documents of equal text count as one.
     """
-    lines = statistics.select("host", "content", F.explode("lines").alias("line"))
-    return (
-        lines.select("host", F.col("line.hash").alias("hash"), "content")
-        .distinct()
-        .groupBy("host", "hash")
-        .count()
-        .filter(F.col("count") > most)
-    )
+    lines = statistics.select("host", "content", F.explode("lines.hash").alias("hash"))
+    return (lines if copies else lines.distinct()).groupBy("host", "hash").count().filter(F.col("count") > most)
 
 
-def judge(docs: DataFrame, host: str = "source") -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", copies: bool = True) -> DataFrame:
     """Counts and verdict of every row of ``docs`` (doc_id, text and a column naming the host).
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
@@ -129,18 +123,20 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     outside shared lines), shared (hashes of the shared lines) and kept. A document that passes
     is rejected if shared lines leave it fewer than ten words or less than a fifth of its words.
     Rows that share doc_id, or have none, are judged apart. An empty table gives an empty result.
+    Without ``copies``, documents of equal text count as one where shared lines are counted: for
+    tables that still hold copies, whose every line would else be shared.
     """
-    return _judge_rows(docs.withColumn("_row", F.monotonically_increasing_id()), host).drop("row")
+    return _judge_rows(docs.withColumn("_row", F.monotonically_increasing_id()), host, copies).drop("row")
 
 
-def _judge_rows(docs: DataFrame, host: str = "source") -> DataFrame:
+def _judge_rows(docs: DataFrame, host: str = "source", copies: bool = True) -> DataFrame:
     """:func:`judge` of rows numbered by ``_row``, with that number as ``row``."""
     rows = working_table(text_statistics(docs, host), "quality")
     lines = rows.select("row", "host", F.explode("lines").alias("line")).select(
         "row", "host", F.col("line.hash").alias("hash"), F.col("line.words").alias("words")
     )
     found = (
-        lines.join(shared_lines(rows).drop("count"), ["host", "hash"])
+        lines.join(shared_lines(rows, copies=copies).drop("count"), ["host", "hash"])
         .groupBy("row")
         .agg(F.sum("words").alias("removed"), F.collect_list("hash").alias("shared"))
     )
@@ -162,13 +158,13 @@ def _judge_rows(docs: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
-def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+def clean_documents(docs: DataFrame, host: str = "source", copies: bool = True) -> DataFrame:
     """``docs`` without rejected documents and without the lines that its host's documents share.
 
     All columns stay, whatever their names. Rows that share doc_id, or have none, are told apart.
     """
     rows = numbered(docs, "quality-rows")
-    verdict = _judge_rows(rows, host).select(F.col("row").alias("_row"), F.col("kept").alias("_kept"), F.col("shared").alias("_shared"))
+    verdict = _judge_rows(rows, host, copies).select(F.col("row").alias("_row"), F.col("kept").alias("_kept"), F.col("shared").alias("_shared"))
     known = rows.join(verdict, "_row").filter("_kept")
     given = [f for f in rows.schema if f.name != "_row"]
 

@@ -279,3 +279,21 @@ def test_likelihood_model_is_fully_trained(docs):
     model, expected = language_model.train(encoded, vocabulary), language_model.train(encoded, vocabulary, 6, 4)
     assert model.emission.shape == expected.emission.shape and np.allclose(model.emission, expected.emission)
     assert toxicity.TURNS == 40
+
+
+def test_prefixes_are_shortened_until_similar_texts_are_found():
+    rng = np.random.default_rng(1)
+    sizes = np.sort(rng.integers(1, 200, (50, 20, 4)), 2)[:, :, ::-1]
+    sizes[0], sizes[1, :10] = 1, 1
+    lengths = near_dedup.prefix_lengths(sizes, 5)
+    found = 1 - (1 - near_dedup.SIMILARITY**lengths).prod(1)
+    assert (found >= near_dedup.RECALL).all() and lengths.min() >= 5 and lengths.max() <= 8
+    # a text shortens the prefixes that it shares with few others first
+    assert lengths[1, :10].mean() < lengths[1, 10:].mean() and len({tuple(own) for own in lengths.tolist()}) > 40
+
+
+def test_lines_of_copies_count_unless_left_out(spark):
+    text = f"{prose(1, 40)}\n{prose(2, 40)}"
+    table = spark.createDataFrame([(i, text, "h") for i in range(40)], "doc_id bigint, text string, source string")
+    assert [r.kept for r in quality.judge(table).collect()] == [False] * 40
+    assert [r.kept for r in quality.judge(table, copies=False).collect()] == [True] * 40
