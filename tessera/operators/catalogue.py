@@ -18,7 +18,6 @@ from tessera.schema import (
     MAX_BATCHES_PER_DATASET,
     MAX_DATASETS_PER_USER,
     STATUSES,
-    SYSTEM_FIELDS,
 )
 
 COLUMN_ENTRY = "array<struct<source_name:string,data_type:string,is_nullable:boolean,system_field:string>>"
@@ -121,25 +120,17 @@ def columns_with_mappings(
 def mapping_info(
     system_fields: DataFrame, column_mappings: DataFrame, upload_batches: DataFrame
 ) -> DataFrame:
-    """For each batch and each field (13 per batch), the source columns mapped to it.
+    """For each batch and each field of ``system_fields`` but "none", the source columns mapped to it.
 
-    The field list is a fixed array exploded per batch (no cross join); names come from the
-    fixed ``system_fields`` table, which is broadcast.
+    The fields are few: they are gathered into one list, which every batch gets.
     """
-    codes = [code for code in SYSTEM_FIELDS if code != FIELD_NONE]
-    per_batch = upload_batches.select(
-        "batch_id", F.explode(F.array(*[F.lit(c) for c in codes])).alias("system_field")
-    )
-    names = system_fields.filter(F.col("system_field") != FIELD_NONE).select(
-        "system_field", F.col("name").alias("field_name")
-    )
+    known = system_fields.filter(F.col("system_field") != FIELD_NONE)
+    fields = known.agg(F.collect_list(F.struct("system_field", F.col("name").alias("field_name"))))
+    per_batch = upload_batches.select("batch_id", fields.scalar().alias("fields")).select("batch_id", F.inline("fields"))
     mapped = column_mappings.groupBy("batch_id", "system_field").agg(
         F.sort_array(F.collect_list("source_column")).alias("mapped_columns")
     )
-    joined = per_batch.join(F.broadcast(names), "system_field").join(
-        mapped, ["batch_id", "system_field"], "left"
-    )
-    return joined.select(
+    return per_batch.join(mapped, ["batch_id", "system_field"], "left").select(
         "batch_id",
         F.col("system_field").cast("int"),
         "field_name",
