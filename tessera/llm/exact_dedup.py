@@ -3,7 +3,7 @@
 Each text is cut into blocks of a fixed size. The distinct blocks, byte for byte, are put in order
 and numbered, so that a block has an integer name; then neighbouring names are paired and the distinct
 pairs numbered, again and again, until one name stands for the whole text. Two texts of equal block
-count have the same name exactly if they are equal: no digest takes part, so none can collide.
+count have the same name exactly if they are equal, also where hashes of different blocks collide.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import numbered, read_documents, unnumbered, without_ids, working_table
+from tessera.llm.common import marked, numbered, read_documents, unnumbered, without_ids, working_table
 
 BLOCK_BYTES = 512
 
@@ -40,6 +40,22 @@ def _with_names(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(names, same).select(*(rows[c] for c in rows.columns if c not in key), "name")
 
 
+def name_blocks(blocks: DataFrame, code: Column | None = None) -> DataFrame:
+    """Give each distinct ``block`` an integer and put it on the rows as ``name``.
+
+    Rows find their name by a short ``code`` of the block (by default a 64-bit hash), so its bytes are
+    shuffled once. Different blocks of one code get names of their own, and are told apart by their bytes.
+    """
+    coded = blocks.withColumn("code", F.xxhash64("block") if code is None else code)
+    met = coded.groupBy("code").agg(F.collect_set("block").alias("own"))
+    each = met.select("code", F.size("own").alias("own"), F.explode("own").alias("block")).sortWithinPartitions("block")
+    unclear = F.when(F.col("own") > 1, F.col("block")).alias("bytes")
+    names = working_table(each.select("code", F.monotonically_increasing_id().alias("name"), unclear), "block-names")
+    told = marked(coded, names.filter("bytes is not null").select("code"), "code")
+    found = told.withColumn("block", F.when(F.col("_marked"), F.col("block"))).join(names, "code")
+    return found.filter("bytes is null or bytes = block").select(*(c for c in blocks.columns if c != "block"), "name")
+
+
 def name_texts(rows: DataFrame) -> DataFrame:
     """One integer name for each row of ``rows`` (row, blocks: the text's bytes in blocks).
 
@@ -47,7 +63,7 @@ def name_texts(rows: DataFrame) -> DataFrame:
     take part in the next round, so long texts cost rounds but few rows.
     """
     blocks = rows.select("row", F.size("blocks").alias("length"), F.posexplode("blocks").alias("place", "block"))
-    named = working_table(_with_names(blocks, ["block"]), "names")
+    named = working_table(name_blocks(blocks), "names")
     longest = rows.agg(F.max(F.size("blocks"))).first()[0] or 1
     done = named.filter("length = 1").select("row", "length", "name")
     open_rows, width = named.filter("length > 1"), 1

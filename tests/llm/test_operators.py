@@ -75,6 +75,15 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.drop_copies(empty).count() == 0
 
 
+def test_blocks_whose_codes_collide_have_names_of_their_own(spark):
+    rows = [(i, bytes([i % 50, i % 7])) for i in range(400)] + [(400, b"")]
+    blocks = spark.createDataFrame(rows, "row int, block binary")
+    for code in (None, F.length("block"), F.xxhash64("block") % 20):
+        names = {r.row: r.name for r in exact_dedup.name_blocks(blocks, code).collect()}
+        assert len(names) == len(rows) == exact_dedup.name_blocks(blocks, code).count()
+        assert len(set(names.values())) == len({b for _, b in rows}) == len({(names[i], b) for i, b in rows})
+
+
 def test_copies_are_dropped_by_row(spark):
     one, two, three = prose(1, 40), prose(2, 40), prose(3, 40)
     rows = [(None, one), (None, one), (7, two), (7, three), (9, two), (None, None)]
