@@ -2,10 +2,8 @@
 
 Each stored row is a JSON text whose keys are the raw CSV headers. The JSON is parsed once
 per row into a ``map<string,string>``; each read field is then a map lookup under the
-column its batch maps to that field. The per-batch lookup row is joined to the rows on
-``batch_id``; Spark broadcasts it when its measured size is small and otherwise falls back
-to a sort-merge join, whose skewed partitions (a batch holding a large share of all rows)
-adaptive execution splits.
+column its batch maps to that field. The per-batch lookup rows are joined to the rows by a hash
+join on ``batch_id``, so that a task holds lookup rows but no stored rows in memory.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from tessera.functions import normalize as N
 from tessera.functions.sanitize import sanitize_column_name
 from tessera.operators.mapping import lookup_column, mapping_lookup
 from tessera.schema import ACTIVE_STATUSES, AMOUNT_TYPE, NORMALIZED_COLUMNS, PERSONAL_FIELDS, READ_FIELDS
-from tessera.sources.tables import spread
+from tessera.sources.tables import join_batches, spread
 
 ROW_MAP_TYPE = "map<string,string>"
 
@@ -46,7 +44,7 @@ def raw_field_values(
     ``carry`` are passed through from ``upload_rows``.
     """
     plan = batches.join(mapping_lookup(column_mappings), "batch_id", "left")
-    rows = spread(upload_rows.select("row_id", "batch_id", "row_json", *carry)).join(plan, "batch_id")
+    rows = join_batches(spread(upload_rows.select("row_id", "batch_id", "row_json", *carry)), plan)
     # The JSON is parsed once into its own column: Spark keeps a costly expression that is
     # used several times in a separate projection instead of repeating it per use.
     parsed = rows.withColumn("values", parse_row_json(F.col("row_json"))).drop("row_json")
@@ -143,7 +141,7 @@ def normalize_rows(
 def parse_stored_rows(upload_rows: DataFrame, upload_batches: DataFrame) -> DataFrame:
     """Stored rows of known batches with their dataset and the JSON parsed into a map."""
     batches = upload_batches.select("batch_id", "dataset_id")
-    return upload_rows.join(batches, "batch_id").select(
+    return join_batches(upload_rows, batches).select(
         "row_id", "dataset_id", "batch_id", parse_row_json(F.col("row_json")).alias("values")
     )
 
@@ -165,7 +163,7 @@ def mask_personal_fields(upload_rows: DataFrame, column_mappings: DataFrame) ->
         .groupBy("batch_id")
         .agg(F.collect_set(F.lower("source_column")).alias("personal"))
     )
-    rows = upload_rows.join(personal, "batch_id", "left").withColumn("stored", parse_row_json(F.col("row_json")))
+    rows = join_batches(upload_rows, personal, "left").withColumn("stored", parse_row_json(F.col("row_json")))
     values = F.when(
         F.col("personal").isNotNull(), F.transform_values("stored", lambda k, v: F.when(~is_named(k, "personal"), v))
     ).otherwise(F.col("stored"))
