@@ -136,3 +136,5 @@ def test_stream_remembers_what_it_counted(spark, tmp_path):
     land(rows((2, 1, "b", "o1", "2.00004"), (5, 2, "b", "o1", "16"), (6, 1, None, None, "32.00004")))
     assert _same(streaming.stream_batch_etl(spark, str(tmp_path), root), expected())
     assert _same(streaming.stream_batch_etl(spark, str(tmp_path), root), expected())
+    # What is known lies in tables, and not in the memory of executors.
+    assert not (tmp_path / "stream" / "checkpoint" / "state").exists()
