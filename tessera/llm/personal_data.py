@@ -30,10 +30,11 @@ ADDRESS_LIKE = r"(?<![^\s])[A-Za-z0-9._%+-]{1,64}\x20?(?:@|[(\[]at[)\]])\x20?[A-
 HINTS = r"(?i)\b(?:tel|phone|mobile|fax|call|mail|contact|card|visa|account|ip|host)\b[^\n]{0,12}$"
 CONTEXT = 24
 
-SAMPLE_CANDIDATES = 10_000
 TREES = 12
 DEPTH = 3
 PRECISION = 0.99
+# Probabilities are told apart in so many steps, so few rows tell how precise each threshold is.
+STEPS = 10_000
 
 FEATURES = (
     "n_chars", "n_digits", "n_letters", "n_groups", "longest_group", "n_dots", "luhn", "octets", "hinted", "glued_before", "glued_after",
@@ -175,31 +176,33 @@ def assemble(described: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
 
 
-def train(described: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees and their threshold, from at most ``SAMPLE_CANDIDATES`` candidates.
+def train(described: DataFrame) -> tuple[GBTClassificationModel, int] | None:
+    """Boosted trees and their threshold in ``STEPS``, from all candidates but those held out for the threshold.
 
-    Nothing can be learned, and nothing is returned, where all candidates are alike.
+    Candidates with equal features count as one of their number's weight. Nothing can be learned, and
+    nothing is returned, where all candidates are alike.
     """
-    sample = working_table(
-        described.orderBy(F.xxhash64("row", "candidate.start")).limit(SAMPLE_CANDIDATES), "candidates-sample"
-    )
-    held_out = F.pmod(F.xxhash64("candidate.value"), F.lit(4)) == 0
-    learned = sample.filter(~held_out)
+    held_out = (F.pmod(F.xxhash64("candidate.value"), F.lit(4)) == 0).alias("held_out")
+    alike = described.groupBy(held_out, "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    alike = working_table(alike, "candidates-alike")
+    learned = alike.filter("not held_out")
     if learned.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1).fit(assemble(learned))
-    scored = with_probability(model, sample.filter(held_out)).select("probability", "label").collect()
-    threshold, right, best = 1.0, 0.0, 1.01
-    for seen, (threshold, label) in enumerate(sorted(((r[0], r[1]) for r in scored), reverse=True), 1):
-        right += label
-        if right / seen >= PRECISION:
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1, weightCol="weight").fit(assemble(learned))
+    right = F.sum(F.col("weight") * F.col("label"))
+    scored = with_probability(model, alike.filter("held_out")).groupBy("probability").agg(right, F.sum("weight")).collect()
+    best, found, seen = STEPS + 1, 0.0, 0.0
+    for threshold, positive, number in sorted(scored, reverse=True):
+        found, seen = found + positive, seen + number
+        if found / seen >= PRECISION:
             best = threshold
     return model, best
 
 
 def with_probability(model: GBTClassificationModel, described: DataFrame) -> DataFrame:
+    """``described`` with the ``probability`` of being personal, in whole ``STEPS``."""
     scored = model.transform(assemble(described))
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+    return scored.withColumn("probability", F.floor(vector_to_array("probability")[1] * STEPS))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -47,6 +47,16 @@ def test_forms_that_no_rule_knows_are_added(spark):
     assert sum(300 <= i < 600 for i in added) < 0.05 * len(plain)
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    used, assemble = [], personal_data.assemble
+    monkeypatch.setattr(personal_data, "assemble", lambda rows: used.append(rows) or assemble(rows))
+    value = F.struct(F.col("id").cast("string").alias("value"), F.lit(0).alias("start"))
+    facts = [(F.col("id") % 3).cast("double").alias(name) for name in personal_data.FEATURES]
+    label = (F.col("id") % 3 == 0).cast("double").alias("label")
+    personal_data.train(spark.range(12_000).select(F.col("id").alias("row"), value.alias("candidate"), label, *facts))
+    assert sum(rows.agg(F.sum("weight")).first()[0] for rows in used) == 12_000
+
+
 def test_redaction_keeps_rows_apart(twins):
     clean = personal_data.redact(twins)
     assert clean.columns == twins.columns
