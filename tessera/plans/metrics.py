@@ -35,7 +35,7 @@ from tessera.schema import (
     TOTAL_REVENUE,
 )
 from tessera.session import new_state_dir
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, join_batches
 
 KPI_METRICS = (TOTAL_REVENUE, TOTAL_CUSTOMERS, TOTAL_ORDERS, AVG_ORDER_VALUE, PENDING_ORDERS)
 
@@ -217,7 +217,7 @@ def late_row_impact(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     batches = t.upload_batches.select("batch_id", F.col("updated_at").alias("batch_updated_at"))
-    rows = t.upload_rows.join(batches, "batch_id", "left")
+    rows = join_batches(t.upload_rows, batches, "left")
     late_flag = F.coalesce(F.col("created_at") > F.col("batch_updated_at"), F.lit(False))
     flagged = rows.select("row_id", "batch_id", "row_json", late_flag.alias("is_late"))
     norm = norm_op.normalize_with_flags(

@@ -30,6 +30,6 @@ def sorted_columns(df) -> str:
     return " ".join(found)
 
 
-@pytest.mark.parametrize("query", [metrics.normalize_rows])
+@pytest.mark.parametrize("query", [metrics.normalize_rows, metrics.late_row_impact, metrics.repeated_order_revenue])
 def test_stored_rows_are_not_sorted(spark, service, no_broadcast, query):
     assert "row_json" not in sorted_columns(query(spark, service[0]))
