@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -131,7 +132,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 known = Words()
             texts = [tokens(text) for text in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, texts)])
-            word = np.fromiter((known[w] for text in texts for w in text), np.int64, ends[-1])
+            word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, ends[-1])
             rare = np.array(known.rare)[word]
             rare_ends = np.append(0, np.cumsum(rare))[ends]
             classes = np.array(known.classes, np.uint16)[word]
@@ -188,10 +189,12 @@ def _improve(encoded: DataFrame, model: Model) -> Model:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, changes, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((states, classes))
         for _, own, lengths in _class_slices(batches):
-            chains, emission = Chains.of(lengths), by_class[own]
+            chains = Chains.of(lengths)
+            own = own[chains.order()]
+            emission = by_class[own]
             alpha, factor = forward(emission, chains, model.start, model.transition)
             gamma, moved = backward(emission, chains, model.transition, alpha, factor)
-            start += gamma[chains.first].sum(0)
+            start += gamma[: len(lengths)].sum(0)  # every text has a first token, its end at least
             changes += moved
             for s in range(states):
                 emitted[s] += np.bincount(own, gamma[:, s], classes)
@@ -217,7 +220,9 @@ def _likelihood(encoded: DataFrame, model: Model, vocabulary: Vocabulary) -> Dat
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, own, lengths in _class_slices(batches):
-            _, factor = forward(by_class[own], Chains.of(lengths), model.start, model.transition)
+            chains, factor = Chains.of(lengths), np.empty(len(own))
+            order = chains.order()
+            factor[order] = forward(by_class[own[order]], chains, model.start, model.transition)[1]
             text = np.repeat(np.arange(len(lengths)), lengths)
             logs = np.bincount(text, np.log10(factor) - within[own], len(lengths))
             kept = ["row", "doc_id", "training", "n_tokens", "n_known", "log_counts"]

@@ -60,8 +60,12 @@ class Tagger:
 def _marginals(toxic_weight: np.ndarray, lengths: np.ndarray, start: np.ndarray, transition: np.ndarray):
     emission = np.stack([np.ones(len(toxic_weight)), np.exp(np.clip(toxic_weight, -30, 30))], 1)
     chains = Chains.of(lengths)
+    order = chains.order()
+    emission = emission[order]
     alpha, factor = forward(emission, chains, start, transition)
-    return backward(emission, chains, transition, alpha, factor)
+    gamma = np.empty_like(alpha)
+    gamma[order], changes = backward(emission, chains, transition, alpha, factor)
+    return gamma, changes
 
 
 def _telling(own: np.ndarray, others: np.ndarray, toxic: int, clean: int) -> np.ndarray:
