@@ -272,7 +272,7 @@ def revenue_of_repeated_orders(norm: DataFrame, upload_batches: DataFrame) -> Da
     per_order = norm.groupBy("dataset_id", "order_id", "batch_id", F.col("period_month").alias("period")).agg(
         F.sum("order_amount").alias("amount"), F.count(F.lit(1)).alias("rows")
     )
-    per_order = join_batches(per_order, created)
+    per_order = join_batches(per_order, created, deal_by="order_id")
     upload = F.struct("batch_created_at", "batch_id")
     newest = F.max(upload).over(Window.partitionBy("dataset_id", "order_id"))
     flagged = per_order.withColumn("superseded", F.col("order_id").isNotNull() & (upload < newest))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import metrics
+from tessera.sources.tables import join_batches
 
 
 @pytest.fixture
@@ -33,3 +35,12 @@ def sorted_columns(df) -> str:
 @pytest.mark.parametrize("query", [metrics.normalize_rows, metrics.late_row_impact, metrics.repeated_order_revenue])
 def test_stored_rows_are_not_sorted(spark, service, no_broadcast, query):
     assert "row_json" not in sorted_columns(query(spark, service[0]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_batch_is_dealt_over_tasks(spark, how):
+    rows = spark.range(1000).selectExpr("id as row_id", "id div 1000 + 1 as batch_id")
+    batches = spark.createDataFrame([(1, 10), (2, 20)], "batch_id bigint, dataset_id bigint")
+    found = join_batches(rows, batches, how).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.row_id for r in found) == list(range(1000))
+    assert len({r.task for r in found}) > 1
