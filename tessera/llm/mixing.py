@@ -79,6 +79,12 @@ def permute(numbers: np.ndarray, count: int, key: int, back: bool = False) -> np
     return out.astype(np.int64)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], kinds: dict[str, pa.DataType]) -> DataFrame:
+    """``rows`` as a table, by way of Arrow: plain rows would start Python workers of their own, which stay."""
+    columns = {c: pa.array([row[i] for row in rows], kind) for i, (c, kind) in enumerate(kinds.items())}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def draw_slots(spark: SparkSession, plan: list[Quota], block_words: int, shards: int, seed: int) -> DataFrame:
     """The slots of the mix: source number, output shard, round, block and the words it takes.
 
@@ -101,9 +107,8 @@ def draw_slots(spark: SparkSession, plan: list[Quota], block_words: int, shards:
                 (quota.number, shard, start + at, min(step, count - at), quota.size, round(quota.target))
                 for at in range(0, count, step)
             ]
-    runs = spark.createDataFrame(
-        rows, "source_no int, shard int, first bigint, slots bigint, source_size bigint, wanted bigint"
-    ).repartition("source_no", "first")
+    kinds = {"source_no": pa.int32(), "shard": pa.int32()} | dict.fromkeys(("first", "slots", "source_size", "wanted"), pa.int64())
+    runs = small_table(spark, rows, kinds).repartition("source_no", "first")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +165,9 @@ def _row_spans(rows: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OU
         "mix-sizes",
     )
     plan = quotas({r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("size")).collect()})
-    sources = spark.createDataFrame(plan, "source_no int, _source string, source_size bigint, target double")
+    sources = small_table(
+        spark, plan, {"source_no": pa.int32(), "_source": pa.string(), "source_size": pa.int64(), "target": pa.float64()}
+    )
     known = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = working_table(running_total(known, ["source_no"], ["doc_id"], F.col("size"), "at", ("row",)), "mix-places")
     blocks = placed.filter("size > 0").select(
@@ -199,7 +206,8 @@ def take_words(docs: DataFrame) -> DataFrame:
     """
     rows = numbered(docs, "mix-rows")
     spans = _row_spans(rows).filter("spans is not null").select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    turns = rows.join(spans, "_row").withColumn("_turn", F.explode(F.array_distinct(F.col("_spans.turn"))))
+    # a hash join holds spans in memory, where a merge join would sort the texts
+    turns = rows.join(spans.hint("shuffle_hash"), "_row").withColumn("_turn", F.explode(F.array_distinct(F.col("_spans.turn"))))
     word = re.compile(WORD)
     given = [f for f in rows.schema if f.name != "_row"]
     names = [f.name for f in given]

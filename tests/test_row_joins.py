@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import mixing
 from tessera.plans import metrics
 from tessera.sources.tables import join_batches
 
@@ -44,3 +45,10 @@ def test_a_large_batch_is_dealt_over_tasks(spark, how):
     found = join_batches(rows, batches, how).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.row_id for r in found) == list(range(1000))
     assert len({r.task for r in found}) > 1
+
+
+def test_texts_are_not_sorted_to_cut_them(spark, no_broadcast):
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 50) as text", "'a' as source")
+    mixed = mixing.take_words(docs)
+    assert mixed.count() > 0
+    assert "text#" not in sorted_columns(mixed)
