@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import mixing
 from tessera.plans import metrics
+from tessera.sources import tables
 from tessera.sources.tables import join_batches
 
 
@@ -47,6 +48,14 @@ def test_a_large_batch_is_dealt_over_tasks(spark, how):
     assert len({r.task for r in found}) > 1
 
 
+def test_more_input_is_dealt_over_more_tasks(spark, service, monkeypatch):
+    few = metrics.final_metrics(spark, service[0]).collect()
+    monkeypatch.setattr(tables, "TASK_BYTES", 150)
+    for query in (metrics.normalize_rows, metrics.partial_metrics, metrics.final_metrics):
+        assert query(spark, service[0]).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(str, metrics.final_metrics(spark, service[0]).collect())) == sorted(map(str, few))
+
+
 def test_texts_are_not_sorted_to_cut_them(spark, no_broadcast):
     docs = spark.range(40).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 50) as text", "'a' as source")
     mixed = mixing.take_words(docs)
